@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TWO_POW_64 = F.lit(Decimal(2**64)).cast("decimal(20,0)")
+_TWO_POW_64 = Decimal(2**64)
 
 
 def _c(col) -> Column:
@@ -69,7 +69,7 @@ def uint256_to_decimal(col, what: str = "amount") -> Column:
     high_zero = F.substring(digits, 1, 32) == F.lit("0" * 32)
     hi = F.conv(F.substring(digits, 33, 16), 16, 10).cast("decimal(20,0)")
     lo = F.conv(F.substring(digits, 49, 16), 16, 10).cast("decimal(20,0)")
-    value = F.try_add(F.try_multiply(hi, _TWO_POW_64), lo).cast("decimal(38,0)")
+    value = F.try_add(F.try_multiply(hi, F.lit(_TWO_POW_64).cast("decimal(20,0)")), lo).cast("decimal(38,0)")
     bad = (F.octet_length(c) > 32) | ~high_zero | value.isNull()
     return (
         F.when(c.isNull(), F.lit(None).cast("decimal(38,0)"))

@@ -16,7 +16,7 @@ from ..config import ChainConfig
 from ..functions import address_literal, is_zero_address
 from ..sources import distinct_records
 
-_EMPTY = F.lit(b"")
+
 _DEC = "decimal(38,0)"
 
 
@@ -90,8 +90,8 @@ def nft_ledger(single: DataFrame, batch: DataFrame, cfg: ChainConfig) -> DataFra
     nft = address_literal(cfg.nft)
     moves = flat_transfers(single.where(F.col("contract_address") == nft), batch.where(F.col("contract_address") == nft))
     legs = F.array(
-        F.struct(F.coalesce(F.col("to"), _EMPTY).alias("wallet"), F.col("id").alias("id"), F.col("value").cast(_DEC).alias("amount")),
-        F.struct(F.coalesce(F.col("from"), _EMPTY).alias("wallet"), F.col("id").alias("id"), (-F.col("value")).cast(_DEC).alias("amount")),
+        F.struct(F.coalesce(F.col("to"), F.lit(b"")).alias("wallet"), F.col("id").alias("id"), F.col("value").cast(_DEC).alias("amount")),
+        F.struct(F.coalesce(F.col("from"), F.lit(b"")).alias("wallet"), F.col("id").alias("id"), (-F.col("value")).cast(_DEC).alias("amount")),
     )
     return moves.select(F.inline(legs))
 

@@ -465,3 +465,41 @@ def wallet_activity_summary(spark: SparkSession, tables_dir: str, cfg: ChainConf
 def first_exchange_deposit(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
     prepare(spark)
     return wallets.first_exchange_deposit(_tx(spark, tables_dir), cfg)
+
+
+# --- audits and cross-table views ------------------------------------------------------
+
+
+def duplicate_rows_audit(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Rows, distinct rows and distinct keys of every raw chain table."""
+    from ..operators import quality
+    from ..sources import read_table
+
+    prepare(spark)
+    return quality.duplicate_rows_audit({name: read_table(spark, tables_dir, name) for name in quality.AUDITED})
+
+
+def orphan_logs(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Logs whose transaction is missing from the transaction table."""
+    from ..operators import quality
+
+    prepare(spark)
+    return quality.orphan_logs(scan_logs(spark, tables_dir), _tx(spark, tables_dir))
+
+
+def wallet_profile(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Tokens received, badge units held and sending activity per 20-byte wallet."""
+    from ..operators import quality
+
+    prepare(spark)
+    return quality.wallet_profile(
+        _transfers(spark, tables_dir, cfg, "fixed20"), _balances(spark, tables_dir, cfg), _tx(spark, tables_dir)
+    )
+
+
+def airdrop_recipient_activity(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per month of first airdrop: recipients that had sent before, only after, or never."""
+    from ..operators import quality
+
+    prepare(spark)
+    return quality.airdrop_recipient_activity(_transfers(spark, tables_dir, cfg, "fixed20"), _tx(spark, tables_dir))
