@@ -503,3 +503,158 @@ def airdrop_recipient_activity(spark: SparkSession, tables_dir: str, cfg: ChainC
 
     prepare(spark)
     return quality.airdrop_recipient_activity(_transfers(spark, tables_dir, cfg, "fixed20"), _tx(spark, tables_dir))
+
+
+# --- approximate answers ---------------------------------------------------------------
+
+
+def approx_total_wallets(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Estimated distinct senders (HyperLogLog++, 1% standard error)."""
+    from ..operators import sketches
+
+    prepare(spark)
+    return sketches.approx_total_wallets(_tx(spark, tables_dir))
+
+
+def approx_monthly_recipients(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Estimated distinct token recipients per month."""
+    from ..operators import sketches
+
+    prepare(spark)
+    return sketches.approx_monthly_recipients(_transfers(spark, tables_dir, cfg))
+
+
+def approx_heavy_senders(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Senders of at least 1% of all transaction rows."""
+    from ..operators import sketches
+
+    prepare(spark)
+    return sketches.heavy_senders(_tx(spark, tables_dir), 0.01)
+
+
+# --- graphs and behaviour models -------------------------------------------------------
+
+
+def wallet_clusters(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Connected clusters of wallets linked by multi-token transfers."""
+    from ..operators import graph
+
+    prepare(spark)
+    edges = ledger.transfer_edges(scan_transfer_single(spark, tables_dir), scan_transfer_batch(spark, tables_dir))
+    labels = graph.connected_components(edges)
+    sizes = labels.groupBy(F.col("label").alias("cluster")).agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, labels["label"] == sizes["cluster"]).select(
+        F.col("node").alias("wallet"), "cluster", "cluster_size"
+    )
+
+
+def wallet_pagerank(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
+    """PageRank of addresses in the who-sends-to-whom transaction graph."""
+    from ..operators import graph
+
+    prepare(spark)
+    tx = _tx(spark, tables_dir)
+    nodes = (
+        tx.select(F.col("from").alias("node"))
+        .unionByName(tx.where(F.col("to").isNotNull()).select(F.col("to").alias("node")))
+        .distinct()
+    )
+    edges = (
+        tx.where(F.col("to").isNotNull() & (F.col("from") != F.col("to")))
+        .select(F.col("from").alias("src"), F.col("to").alias("dst"))
+        .distinct()
+    )
+    ranks = graph.pagerank(nodes, edges)
+    return ranks.select(F.col("node").alias("address"), "rank")
+
+
+def bot_wallet_scores(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Bot likeness of every sender, relative to the labelled bot's activity profile."""
+    from ..operators import behaviour
+    from ..sources import scan_address_labels
+
+    prepare(spark)
+    return behaviour.bot_wallet_scores(_tx(spark, tables_dir), scan_address_labels(spark, tables_dir))
+
+
+def wallet_segments(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG, k: int = 5) -> DataFrame:
+    """Behaviour segments of wallets from sending, token and badge activity."""
+    from ..operators import behaviour, quality
+
+    prepare(spark)
+    tx = _tx(spark, tables_dir)
+    profile = quality.wallet_profile(_transfers(spark, tables_dir, cfg, "fixed20"), _balances(spark, tables_dir, cfg), tx)
+    return behaviour.wallet_segments(profile, behaviour.sender_features(tx), k)
+
+
+def daily_new_wallet_forecast(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG, horizon: int = 30) -> DataFrame:
+    """Forecast of first-time senders for the next days."""
+    from ..operators import behaviour
+
+    prepare(spark)
+    return behaviour.new_wallet_forecast(wallets.daily_new_wallets(_tx(spark, tables_dir)), horizon)
+
+
+# --- loading and refreshing ------------------------------------------------------------
+
+
+def load_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean, de-duplicated log table partitioned by day (quarantine beside it)."""
+    from ..session import new_work_path
+    from ..sources import loaders
+
+    return loaders.load_logs(spark, tables_dir, out_dir or new_work_path(spark, "load_logs"))
+
+
+def load_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean transaction table keyed by hash, partitioned by day."""
+    from ..session import new_work_path
+    from ..sources import loaders
+
+    return loaders.load_transactions(spark, tables_dir, out_dir or new_work_path(spark, "load_transactions"))
+
+
+def load_prices(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Minute price feed without exact repeats, partitioned by day."""
+    from ..session import new_work_path
+    from ..sources import loaders
+
+    return loaders.load_prices(spark, tables_dir, out_dir or new_work_path(spark, "load_prices"))
+
+
+REPORTS = (
+    "token_totals",
+    "holder_distribution",
+    "monthly_issuance",
+    "holder_leaderboard",
+    "daily_wallet_growth",
+    "total_wallets",
+)
+
+
+def refresh_reports(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of=None, cfg: ChainConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Compute the six dashboard reports for one ``as_of`` date and write each to ``out_dir/<report>``.
+
+    Returns one row per report with its row count and folder.
+    """
+    from ..session import new_work_path
+
+    prepare(spark)
+    out_dir = out_dir or new_work_path(spark, "reports")
+    written = []
+    for name in REPORTS:
+        job = globals()[name]
+        df = job(spark, tables_dir, cfg, as_of) if name == "monthly_issuance" else job(spark, tables_dir, cfg)
+        path = f"{out_dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        written.append((name, path))
+    summaries = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows", F.lit(path).alias("path"))
+        for name, path in written
+    ]
+    out = summaries[0]
+    for s in summaries[1:]:
+        out = out.unionByName(s)
+    return out

@@ -31,15 +31,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
 
     It must be reachable by every executor (HDFS, S3, a shared mount); state written
-    there survives the loss of any executor.
+    there survives the loss of any executor. When the session names none, a folder
+    under the warehouse directory (the cluster's shared table storage) is used and
+    recorded in the session, so every later job of the session agrees on it.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
         path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by the cluster"
-        )
     return path.rstrip("/")
 
 
