@@ -7,8 +7,11 @@ from .binary import (
     last_bytes,
     ltrim_zero_bytes,
     recipient,
+    recipient_sql,
+    trimmed_sql,
     uint256_to_decimal,
     whole_units,
+    with_whole_units,
 )
 from .measures import (
     fee_in_currency,
@@ -32,8 +35,11 @@ __all__ = [
     "ltrim_zero_bytes",
     "month_start",
     "recipient",
+    "recipient_sql",
+    "trimmed_sql",
     "tier_labels",
     "uint256_to_decimal",
     "utc_day",
     "whole_units",
+    "with_whole_units",
 ]

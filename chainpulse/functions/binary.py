@@ -92,3 +92,62 @@ def whole_units(amount, decimals: int) -> Column:
     a = _c(amount)
     unit = F.lit(Decimal(10**decimals)).cast(f"decimal({decimals + 1},0)")
     return ((a - (a % unit)) / unit).cast("decimal(38,0)")
+
+
+def trimmed_sql(col: str) -> str:
+    """SQL text of ``ltrim_zero_bytes``."""
+    return f"unhex(regexp_replace(hex(`{col}`), '^(00)+', ''))"
+
+
+def recipient_sql(col: str, mode: str = "trimmed") -> str:
+    """SQL text of ``recipient``."""
+    if mode == "trimmed":
+        return trimmed_sql(col)
+    if mode == "fixed20":
+        return f"substring(`{col}`, -20, 20)"
+    raise ValueError(f"unknown address mode {mode!r}")
+
+
+def with_whole_units(df, data: str, decimals: int, out: str, what: str = "amount"):
+    """Add ``out`` = floor(uint256(data) / 10^decimals) as ``decimal(38,0)``, exactly.
+
+    Same result and failure rules as ``whole_units(uint256_to_decimal(data))``,
+    computed in small stages so that no intermediate value is evaluated twice,
+    and written as SQL text so that building the plan costs a few calls instead
+    of one per expression node. Amounts below 2^80 (with a unit of 10^17 to 10^40)
+    take an integer-only path: 10^d = 2^d * 5^d, so floor(V / 10^d) equals
+    floor((V >> d) / 5^d), and V >> d fits a signed 64-bit integer. Larger
+    amounts use exact decimal arithmetic.
+    """
+    fast = 17 <= decimals <= 40
+    d = f"`{data}`"
+    limbs = [
+        f"substring(_hex, 1, 32) = '{'0' * 32}' AS _hz",
+        "CAST(conv(substring(_hex, 33, 16), 16, 10) AS DECIMAL(20,0)) AS _hi",
+        "CAST(conv(substring(_hex, 49, 16), 16, 10) AS DECIMAL(20,0)) AS _lo",
+    ]
+    if fast:
+        limbs += [
+            f"substring(_hex, 1, 44) = '{'0' * 44}' AS _small",
+            "CAST(conv(substring(_hex, 45, 10), 16, 10) AS BIGINT) AS _a",
+            "CAST(conv(substring(_hex, 55, 10), 16, 10) AS BIGINT) AS _b",
+        ]
+    unit = f"{10**decimals}BD"
+    branches = [f"WHEN {d} IS NULL THEN NULL"]
+    if fast:
+        branches.append(
+            f"WHEN octet_length({d}) <= 32 AND _small THEN "
+            f"CAST((_a * {2 ** (40 - decimals)} + shiftright(_b, {decimals})) div {5 ** decimals} AS DECIMAL(38,0))"
+        )
+    branches.append(
+        f"WHEN octet_length({d}) > 32 OR NOT _hz OR _v IS NULL THEN "
+        f"CAST(raise_error(concat('{what} does not fit decimal(38,0): 0x', lower(hex({d})))) AS DECIMAL(38,0))"
+    )
+    value = f"CASE {' '.join(branches)} ELSE CAST((_v - _v % {unit}) / {unit} AS DECIMAL(38,0)) END"
+    cols = [f"`{c}`" for c in df.columns]
+    staged = df.selectExpr(*cols, f"lpad(hex({d}), 64, '0') AS _hex")
+    staged = staged.selectExpr(*cols, "_hex", *limbs)
+    staged = staged.selectExpr(
+        "*", f"CAST(try_add(try_multiply(_hi, {2**64}BD), _lo) AS DECIMAL(38,0)) AS _v"
+    )
+    return staged.selectExpr(*cols, f"{value} AS `{out}`")

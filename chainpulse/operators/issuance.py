@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import ChainConfig
-from ..functions import address_literal, is_zero_address, month_start, recipient
+from ..functions import address_literal, is_zero_address, month_start, recipient, with_whole_units
 from .wallets import running_total
 
 _DEC = "decimal(38,0)"
@@ -121,15 +121,14 @@ def daily_token_issuance(transfers: DataFrame) -> DataFrame:
 
 def airdrop_batches(dist_logs: DataFrame, cfg: ChainConfig) -> DataFrame:
     """Per airdrop transaction: distribution logs, recipients, tokens and mint logs."""
-    from .transfers import token_quantity
-
     rows = dist_logs.select(
         "tx_hash",
         "block_time",
+        "data",
         recipient("topic2", cfg.address_mode).alias("wallet"),
-        token_quantity(cfg).alias("q"),
         F.coalesce(is_zero_address("topic1"), F.lit(False)).alias("_mint"),
     )
+    rows = with_whole_units(rows, "data", cfg.token_decimals, "q", "token amount")
     return rows.groupBy("tx_hash").agg(
         F.min("block_time").alias("block_time"),
         F.count(F.lit(1)).alias("logs"),

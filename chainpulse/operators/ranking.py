@@ -1,11 +1,14 @@
 """Ranking and top-k without funnelling every row into one task.
 
 ``RANK()`` over a global order is computed on the distinct sort keys weighted by
-their multiplicity, so a million wallets tied on one score cost one row. When the
-distinct keys are many, they are cut into ranges of the leading key with bounds
-fixed once as literals (so every branch of the plan sees the same ranges); each
-range is ranked in its own task and shifted by the row count of the ranges before
-it, a table of at most a few hundred rows.
+their multiplicity, so a million wallets tied on one score cost one row. The
+distinct keys are cut into ranges of the leading key by a fixed, monotone
+function of its value (``SUB_BUCKETS`` log-scale ranges per power of two), so no
+statistics have to be gathered first and every branch of the plan sees the same
+ranges. Each range is ranked in its own task and shifted by the row count of
+the ranges before it. Values below 2^128 in magnitude fall into at most
+2 * 128 * SUB_BUCKETS + 2 ranges, which bounds the offsets table that is
+broadcast.
 """
 
 from __future__ import annotations
@@ -15,11 +18,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Distinct sort keys up to this many are ranked in a single window.
-SINGLE_TASK_KEYS = 1_000_000
-# Target distinct keys per range when ranges are needed.
-KEYS_PER_RANGE = 1_000_000
-MAX_RANGES = 400
+from ..session import checkpoint
+
+SUB_BUCKETS = 256
 
 
 def _order(col: str, descending: bool) -> Column:
@@ -33,59 +34,49 @@ def _weighted_rank(keys: DataFrame, order: list[Column], part: list[Column] | No
     return keys.withColumn("_ahead", running - F.col("_n"))
 
 
-def global_rank(
-    df: DataFrame,
-    order_by: list[tuple[str, bool]],
-    rank_col: str = "rank",
-    single_task_keys: int = SINGLE_TASK_KEYS,
-) -> DataFrame:
+def value_range(col: str, descending: bool) -> Column:
+    """Range id of a numeric value, non-decreasing in the sort order; NULLs come last.
+
+    sign(x) * floor(log2(|x| + 1) * SUB_BUCKETS) is monotone in x because every
+    step (conversion to double, logarithm, scaling, floor) is.
+    """
+    x = F.col(col).cast("double")
+    rid = F.signum(x) * F.floor(F.log2(F.abs(x) + F.lit(1.0)) * F.lit(float(SUB_BUCKETS)))
+    rid = -rid if descending else rid
+    limit = float(200 * SUB_BUCKETS)
+    return F.when(F.col(col).isNull(), F.lit(limit)).otherwise(rid).cast("long")
+
+
+def global_rank(df: DataFrame, order_by: list[tuple[str, bool]], rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col`` = 1 + number of rows strictly ahead in ``order_by`` (ties share a rank).
 
-    ``order_by`` is a list of (column, descending); NULLs sort last.
+    ``order_by`` is a list of (numeric column, descending); NULLs sort last.
+    The input is read by three branches (distinct keys, range totals, final
+    join), so it is first written once as a reliable checkpoint in the shared
+    folder instead of being recomputed from the raw tables by each branch.
     """
+    df = checkpoint(df)
     names = [name for name, _ in order_by]
     order = [_order(name, desc) for name, desc in order_by]
-    keys = df.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
-    n_keys = keys.count()
-    if n_keys <= single_task_keys:
-        ranked = _weighted_rank(keys, order).select(*names, "_ahead")
-    else:
-        ranked = _ranged_rank(keys, order_by, order, n_keys)
-    ranked = ranked.select(
+    lead, lead_desc = order_by[0]
+    keys = df.groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).withColumn("_range", value_range(lead, lead_desc))
+    totals = keys.groupBy("_range").agg(F.sum("_n").alias("_range_n"))
+    offsets = totals.select(
+        "_range",
+        F.coalesce(
+            F.sum("_range_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    within = _weighted_rank(keys, order, part=[F.col("_range")])
+    ranked = within.join(F.broadcast(offsets), "_range").select(
         *[F.col(name).alias(f"_k{i}") for i, name in enumerate(names)],
-        (F.col("_ahead") + 1).cast("bigint").alias(rank_col),
+        (F.col("_ahead") + F.col("_offset") + 1).cast("bigint").alias(rank_col),
     )
     cond = [df[name].eqNullSafe(ranked[f"_k{i}"]) for i, name in enumerate(names)]
     joined = df.join(ranked, cond, "left")
     return joined.select(*[df[c] for c in df.columns], ranked[rank_col])
 
 
-def _ranged_rank(keys: DataFrame, order_by, order, n_keys: int) -> DataFrame:
-    lead, lead_desc = order_by[0]
-    ranges = min(MAX_RANGES, max(2, n_keys // KEYS_PER_RANGE + 1))
-    probs = [i / ranges for i in range(1, ranges)]
-    lead_num = F.col(lead).cast("double")
-    bounds = sorted(set(keys.select(lead_num.alias("_x")).where("_x IS NOT NULL").approxQuantile("_x", probs, 0.001)))
-    # Range id increases with the leading key; NULLs get their own last range.
-    rid = F.lit(0)
-    for b in bounds:
-        rid = rid + F.when(lead_num > F.lit(b), 1).otherwise(0)
-    if lead_desc:
-        rid = F.lit(len(bounds)) - rid
-    rid = F.when(F.col(lead).isNull(), F.lit(len(bounds) + 1)).otherwise(rid)
-    keyed = keys.withColumn("_range", rid)
-    totals = keyed.groupBy("_range").agg(F.sum("_n").alias("_range_n"))
-    offsets = totals.withColumn(
-        "_offset",
-        F.sum("_range_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("_range", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    within = _weighted_rank(keyed, order, part=[F.col("_range")])
-    # At most MAX_RANGES + 2 rows: a proven bound, so a broadcast is safe.
-    return within.join(F.broadcast(offsets), "_range").select(
-        *[name for name, _ in order_by], (F.col("_ahead") + F.col("_offset")).alias("_ahead")
-    )
-
-
 def top_with_ties(df: DataFrame, value: str, k: int, position_col: str = "position") -> DataFrame:
     """Rows whose ``value`` is among the k largest, ties at the boundary kept.
 

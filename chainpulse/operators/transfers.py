@@ -15,10 +15,10 @@ from ..config import ChainConfig
 from ..functions import (
     address_literal,
     hex_text,
-    ltrim_zero_bytes,
-    recipient,
+    recipient_sql,
     uint256_to_decimal,
     whole_units,
+    with_whole_units,
 )
 from ..sources import distinct_records
 
@@ -41,20 +41,38 @@ def token_quantity(cfg: ChainConfig, data="data"):
 def decode_transfers(dist_logs: DataFrame, cfg: ChainConfig, address_mode: str | None = None) -> DataFrame:
     """Turn distribution logs into transfers with sender, recipient, tokens and airdrop marker."""
     mode = address_mode or cfg.address_mode
-    from_wallet = recipient("topic1", mode)
-    return dist_logs.select(
+    base = dist_logs.selectExpr(
+        "block_date",
+        "block_time",
+        "block_number",
+        "`index`",
+        "tx_hash",
+        f"{contract_name_sql(cfg)} AS contract_name",
+        f"{recipient_sql('topic1', mode)} AS from_wallet",
+        f"{recipient_sql('topic2', mode)} AS to_user_wallet",
+        "data",
+        "CASE WHEN regexp_replace(hex(topic1), '^(00)+', '') = '' THEN 'Airdrop' END AS event_name",
+    )
+    decoded = with_whole_units(base, "data", cfg.token_decimals, "lxp_quantity", "token amount")
+    return decoded.drop("data").select(
         "block_date",
         "block_time",
         "block_number",
         "index",
         "tx_hash",
-        contract_name(cfg).alias("contract_name"),
-        from_wallet.alias("from_wallet"),
-        recipient("topic2", mode).alias("to_user_wallet"),
-        token_quantity(cfg).alias("lxp_quantity"),
-        F.when(F.octet_length(ltrim_zero_bytes("topic1")) == 0, F.lit("Airdrop"))
-        .otherwise(F.lit(None).cast("string"))
-        .alias("event_name"),
+        "contract_name",
+        "from_wallet",
+        "to_user_wallet",
+        "lxp_quantity",
+        "event_name",
+    )
+
+
+def contract_name_sql(cfg: ChainConfig, col: str = "contract_address") -> str:
+    """SQL text of ``contract_name``."""
+    return (
+        f"CASE WHEN `{col}` = X'{cfg.token}' THEN '{cfg.token_label}' "
+        f"ELSE concat('0x', lower(hex(`{col}`))) END"
     )
 
 
