@@ -32,7 +32,7 @@ ACTIVITY_FEATURES = [
 
 def sender_features(tx: DataFrame) -> DataFrame:
     """Per sender: activity counts and the derived model features."""
-    rows = distinct_records(tx, "chain_transactions")
+    rows = distinct_records(tx, "chain_transactions", "from", "block_time", "to", "success", "gas_price")
     agg = rows.groupBy(F.col("from").alias("wallet")).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.count_distinct(utc_day("block_time")).alias("active_days"),

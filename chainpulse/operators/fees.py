@@ -23,7 +23,7 @@ ACCURACY = 10_000
 
 def transaction_fees(tx: DataFrame, cfg: ChainConfig) -> DataFrame:
     """Fee of every distinct transaction in wei and in fee-currency units."""
-    rows = distinct_records(tx, "chain_transactions")
+    rows = distinct_records(tx, "chain_transactions", "block_time", "from", "gas_price", "gas_used")
     wei = fee_wei()
     return rows.select(
         "hash",
@@ -46,7 +46,9 @@ def priced_pairs(tx: DataFrame, prices: DataFrame, cfg: ChainConfig) -> DataFram
 
     A minute with k price rows yields k rows, as the daily fee report counts them.
     """
-    rows = distinct_records(tx, "chain_transactions").select(
+    rows = distinct_records(
+        tx, "chain_transactions", "block_time", "from", "to", "success", "gas_price", "gas_used"
+    ).select(
         "hash", "block_time", "from", "to", "success", "gas_price", "gas_used",
         F.date_trunc("minute", "block_time").alias("minute"),
     )
@@ -97,7 +99,7 @@ def daily_fee_profile(pairs: DataFrame, accuracy: int = ACCURACY) -> DataFrame:
 
 def hourly_fee_stats(tx: DataFrame, cfg: ChainConfig) -> DataFrame:
     """Per UTC hour: transactions, exact fee total, mean and largest fee."""
-    rows = distinct_records(tx, "chain_transactions").select(
+    rows = distinct_records(tx, "chain_transactions", "block_time", "gas_price", "gas_used").select(
         F.date_trunc("hour", "block_time").alias("hour"), fee_wei().alias("w")
     )
     unit = float(10**cfg.fee_decimals)
@@ -115,7 +117,7 @@ def hourly_fee_stats(tx: DataFrame, cfg: ChainConfig) -> DataFrame:
 
 
 def sender_fees(tx: DataFrame) -> DataFrame:
-    rows = distinct_records(tx, "chain_transactions")
+    rows = distinct_records(tx, "chain_transactions", "from", "gas_price", "gas_used")
     return rows.groupBy(F.col("from").alias("wallet")).agg(
         F.sum(fee_wei()).cast("decimal(38,0)").alias("fee_wei"),
         F.count(F.lit(1)).alias("transactions"),
@@ -127,7 +129,7 @@ def price_coverage_gaps(tx: DataFrame, prices: DataFrame, cfg: ChainConfig) -> D
     per_minute = fee_price_series(prices, cfg).groupBy("minute").agg(
         F.count(F.lit(1)).alias("_rows"), F.count_distinct("price").alias("_prices")
     )
-    rows = distinct_records(tx, "chain_transactions").select(
+    rows = distinct_records(tx, "chain_transactions", "block_time").select(
         utc_day("block_time").alias("tx_date"), F.date_trunc("minute", "block_time").alias("minute")
     )
     joined = rows.join(per_minute, "minute", "left")
@@ -144,7 +146,7 @@ def daily_fee_totals(tx: DataFrame, prices: DataFrame, cfg: ChainConfig) -> Data
     minute_price = (
         fee_price_series(prices, cfg).distinct().groupBy("minute").agg(F.avg("price").alias("_price"))
     )
-    rows = distinct_records(tx, "chain_transactions").select(
+    rows = distinct_records(tx, "chain_transactions", "block_time", "gas_price", "gas_used").select(
         utc_day("block_time").alias("tx_date"),
         F.date_trunc("minute", "block_time").alias("minute"),
         fee_wei().alias("w"),
@@ -159,7 +161,7 @@ def daily_fee_totals(tx: DataFrame, prices: DataFrame, cfg: ChainConfig) -> Data
 
 
 def gas_price_daily_quantiles(tx: DataFrame, accuracy: int = ACCURACY) -> DataFrame:
-    rows = distinct_records(tx, "chain_transactions")
+    rows = distinct_records(tx, "chain_transactions", "block_time", "gas_price")
     return rows.groupBy(utc_day("block_time").alias("tx_date")).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.percentile_approx("gas_price", [0.5, 0.95], accuracy).alias("_q"),
@@ -174,7 +176,7 @@ def gas_price_daily_quantiles(tx: DataFrame, accuracy: int = ACCURACY) -> DataFr
 def approx_fee_quantiles(tx: DataFrame, cfg: ChainConfig, accuracy: int = 100_000) -> DataFrame:
     """Approximate fee quantiles over all distinct transactions, in fee-currency units."""
     qs = [0.1, 0.5, 0.9, 0.99]
-    rows = distinct_records(tx, "chain_transactions").select(
+    rows = distinct_records(tx, "chain_transactions", "gas_price", "gas_used").select(
         fee_in_currency(fee_wei(), cfg.fee_decimals).alias("fee")
     )
     agg = rows.agg(F.percentile_approx("fee", qs, accuracy).alias("_q"))

@@ -90,7 +90,7 @@ def contract_name(cfg: ChainConfig, col: str = "contract_address"):
 
 def label_contracts(logs: DataFrame, cfg: ChainConfig) -> DataFrame:
     """Display name and number of distinct logs of every contract that emitted logs."""
-    per_contract = distinct_records(logs.select("contract_address", "block_number", "index"), "logs")
+    per_contract = distinct_records(logs, "logs", "contract_address")
     return (
         per_contract.groupBy("contract_address")
         .agg(F.count(F.lit(1)).alias("logs"))
@@ -101,10 +101,11 @@ def label_contracts(logs: DataFrame, cfg: ChainConfig) -> DataFrame:
 def token_log_paths(logs: DataFrame, cfg: ChainConfig) -> DataFrame:
     """The token contract's logs per (tx_from, tx_to), flagging the pair the reports count."""
     token_logs = distinct_records(
-        logs.where(F.col("contract_address") == address_literal(cfg.token)).select(
-            "block_number", "index", "block_date", "tx_from", "tx_to"
-        ),
+        logs.where(F.col("contract_address") == address_literal(cfg.token)),
         "logs",
+        "block_date",
+        "tx_from",
+        "tx_to",
     )
     return (
         token_logs.groupBy("tx_from", "tx_to")

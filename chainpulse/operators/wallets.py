@@ -28,7 +28,7 @@ def wallet_first_seen(tx: DataFrame) -> DataFrame:
 
 def first_day_activity(tx: DataFrame) -> DataFrame:
     """Every distinct transaction a sender made on its first active day."""
-    rows = distinct_records(tx, "chain_transactions").select(
+    rows = distinct_records(tx, "chain_transactions", "from", "to", "block_time", "success").select(
         "hash", "from", "to", utc_day("block_time").alias("tx_date"), "success"
     )
     first = rows.groupBy("from").agg(F.min("tx_date").alias("_first"))
@@ -123,7 +123,9 @@ def total_wallets(tx: DataFrame) -> DataFrame:
 
 def daily_active_senders(tx: DataFrame) -> DataFrame:
     """Per day: distinct senders, transactions and senders whose first day it is."""
-    rows = distinct_records(tx, "chain_transactions").select("from", utc_day("block_time").alias("tx_date"))
+    rows = distinct_records(tx, "chain_transactions", "from", "block_time").select(
+        "from", utc_day("block_time").alias("tx_date")
+    )
     per_sender_day = rows.groupBy("from", "tx_date").agg(F.count(F.lit(1)).alias("_n"))
     first = per_sender_day.groupBy("from").agg(F.min("tx_date").alias("_first"))
     return (
@@ -158,7 +160,9 @@ def cohort_retention(tx: DataFrame) -> DataFrame:
 
 def wallet_activity_summary(tx: DataFrame) -> DataFrame:
     """Per sender: counts, first and last time, exact fees and distinct counterparties."""
-    rows = distinct_records(tx, "chain_transactions")
+    rows = distinct_records(
+        tx, "chain_transactions", "from", "to", "success", "block_time", "gas_price", "gas_used"
+    )
     return rows.groupBy(F.col("from").alias("wallet")).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.count(F.when(F.col("success"), 1)).alias("successful"),
@@ -171,7 +175,7 @@ def wallet_activity_summary(tx: DataFrame) -> DataFrame:
 
 
 def failed_tx_rate_daily(tx: DataFrame) -> DataFrame:
-    rows = distinct_records(tx, "chain_transactions")
+    rows = distinct_records(tx, "chain_transactions", "block_time", "success")
     return (
         rows.groupBy(utc_day("block_time").alias("tx_date"))
         .agg(F.count(F.lit(1)).alias("transactions"), F.count(F.when(~F.col("success"), 1)).alias("failed"))
@@ -180,7 +184,7 @@ def failed_tx_rate_daily(tx: DataFrame) -> DataFrame:
 
 
 def contract_creations_daily(tx: DataFrame) -> DataFrame:
-    rows = distinct_records(tx.where(F.col("to").isNull()), "chain_transactions")
+    rows = distinct_records(tx.where(F.col("to").isNull()), "chain_transactions", "block_time", "success", "from")
     return rows.groupBy(utc_day("block_time").alias("tx_date")).agg(
         F.count(F.lit(1)).alias("creations"),
         F.count(F.when(F.col("success"), 1)).alias("successful"),
@@ -231,7 +235,9 @@ def exchange_daily_inflow(tx: DataFrame, cfg: ChainConfig) -> DataFrame:
     for name, addr in cfg.exchanges:
         cond = F.col("to") == address_literal(addr)
         exchange = F.when(cond, F.lit(name)) if exchange is None else exchange.when(cond, F.lit(name))
-    rows = distinct_records(tx, "chain_transactions").where(F.col("to").isNotNull())
+    rows = distinct_records(
+        tx.where(F.col("to").isNotNull()), "chain_transactions", "to", "block_time", "success", "from", "value"
+    )
     tagged = rows.withColumn("exchange", exchange).where(F.col("exchange").isNotNull())
     return tagged.groupBy(utc_day("block_time").alias("tx_date"), "exchange").agg(
         F.count(F.lit(1)).alias("transactions"),

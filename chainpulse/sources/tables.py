@@ -55,13 +55,21 @@ def scan_address_labels(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "address_labels")
 
 
-def distinct_records(df: DataFrame, table: str) -> DataFrame:
+def distinct_records(df: DataFrame, table: str, *columns: str) -> DataFrame:
     """One row per identifying key of ``table``; copies of a record collapse.
 
-    Copies are exact, so which one survives does not matter. The partial
-    aggregate runs map-side, so copies are removed before the shuffle.
+    Copies are exact, so which one survives does not matter. With ``columns``
+    named, the result holds the key and those columns only, and copies collapse
+    through a hash aggregate grouped on all of them: it combines map-side and
+    needs no sort, whatever the column types. Without ``columns`` the whole
+    record is kept; Spark then carries the other columns as ``first`` values,
+    which it aggregates by sorting once any of them is binary, so that form is
+    for inputs already cut down by a selective filter.
     """
-    return df.dropDuplicates(list(KEYS[table]))
+    keys = list(KEYS[table])
+    if not columns:
+        return df.dropDuplicates(keys)
+    return df.select(*dict.fromkeys([*keys, *columns])).distinct()
 
 
 def exists(path: str) -> bool:
