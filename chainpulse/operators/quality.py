@@ -14,17 +14,26 @@ AUDITED = ("logs", "chain_transactions", "prices", "transfer_single", "transfer_
 
 
 def table_audit(df: DataFrame, table: str) -> DataFrame:
-    """One row: total rows, distinct rows (all columns) and distinct identifying keys."""
-    total = df.agg(F.count(F.lit(1))).scalar()
-    distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
-    distinct_keys = df.select(*KEYS[table]).distinct().agg(F.count(F.lit(1))).scalar()
-    one = df.sparkSession.range(1)
-    return one.select(
+    """One row: total rows, distinct rows (all columns) and distinct identifying keys.
+
+    One scan and one lazy plan: rows are first counted per distinct row (copies of
+    a hot row combine map-side), then those groups are counted per key, and a
+    final aggregate adds both levels up.
+    """
+    keys = KEYS[table]
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = per_row.groupBy(*keys).agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_rows"))
+    totals = per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_rows"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("distinct_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_keys"),
+    )
+    return totals.select(
         F.lit(table).alias("table_name"),
-        total.alias("total_rows"),
-        distinct_rows.alias("distinct_rows"),
-        distinct_keys.alias("distinct_keys"),
-        (total - distinct_rows).alias("repeated_rows"),
+        "total_rows",
+        "distinct_rows",
+        "distinct_keys",
+        (F.col("total_rows") - F.col("distinct_rows")).alias("repeated_rows"),
     )
 
 
