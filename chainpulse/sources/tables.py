@@ -8,8 +8,6 @@ Filters and projections applied by the jobs reach the Parquet scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +68,3 @@ def distinct_records(df: DataFrame, table: str, *columns: str) -> DataFrame:
     if not columns:
         return df.dropDuplicates(keys)
     return df.select(*dict.fromkeys([*keys, *columns])).distinct()
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(path)

@@ -13,8 +13,6 @@ to the shared checkpoint folder rather than held on the JVM heap.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +23,15 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def stream_path(tables_dir: str, name: str) -> str:
-    """Path a file stream can watch: the table folder, or a one-file glob for a single file."""
-    path = os.path.join(tables_dir, f"{name}.parquet")
-    if os.path.isfile(path):
-        return path[:-1] + f"[{path[-1]}]"
-    return path
+    """Path a file stream can watch for table ``name``.
+
+    The last character is written as a one-character glob. A file stream over a
+    glob lists the files under every match, so the same path watches a folder of
+    part files and a single-file table alike, on any file system, without probing
+    the path from the driver first.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    return path[:-1] + f"[{path[-1]}]"
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
