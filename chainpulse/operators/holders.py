@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import ChainConfig
-from ..functions import holding_tier, ltrim_zero_bytes, month_start
+from ..functions import address_literal, holding_tier, last_bytes, ltrim_zero_bytes, month_start, uint256_to_decimal
+from ..sources import distinct_records
 from .ranking import global_rank
 
 _DEC = "decimal(38,0)"
@@ -125,3 +126,40 @@ def monthly_tier_distribution(transfers: DataFrame, cfg: ChainConfig) -> DataFra
         )
         .agg(F.count(F.lit(1)).alias("wallets"))
     )
+
+
+def net_token_balances(logs: DataFrame, cfg: ChainConfig) -> DataFrame:
+    """Per 20-byte address: raw token units received, sent, and the net balance.
+
+    Unlike the distribution reports, this is a ledger: every log of the token is a
+    transfer of its amount from the topic1 address to the topic2 address, whoever
+    sent the transaction. Copies of a log count once, and the event signature is
+    not tested, as in the reports. Amounts stay in raw units (``cfg.token_decimals``
+    places) so balances are exact. A NULL party is kept as the NULL wallet, and a
+    NULL amount moves nothing, so the balances of all rows add up to zero.
+
+    Each log becomes its credit and its debit row within the same scan (no
+    self-union). Sums combine map-side before the one shuffle on the address, so
+    a router on a tenth of all transfers costs one partial row per task.
+    """
+    dec = "decimal(38,0)"
+    token_logs = logs.where(F.col("contract_address") == address_literal(cfg.token))
+    moves = distinct_records(token_logs, "logs", "topic1", "topic2", "data").select(
+        last_bytes("topic1").alias("sender"),
+        last_bytes("topic2").alias("receiver"),
+        uint256_to_decimal("data", "token amount").alias("amount"),
+    )
+    none = F.lit(None).cast(dec)
+    legs = moves.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("receiver").alias("wallet"), F.col("amount").alias("received"), none.alias("sent")),
+                F.struct(F.col("sender").alias("wallet"), none.alias("received"), F.col("amount").alias("sent")),
+            )
+        )
+    )
+    totals = legs.groupBy("wallet").agg(
+        F.coalesce(F.sum("received"), F.lit(0)).cast(dec).alias("received_units"),
+        F.coalesce(F.sum("sent"), F.lit(0)).cast(dec).alias("sent_units"),
+    )
+    return totals.withColumn("balance_units", (F.col("received_units") - F.col("sent_units")).cast(dec))

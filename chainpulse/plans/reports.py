@@ -100,6 +100,12 @@ def holder_leaderboard(spark: SparkSession, tables_dir: str, cfg: ChainConfig =
     return holders.holder_leaderboard(_transfers(spark, tables_dir, cfg), _balances(spark, tables_dir, cfg))
 
 
+def net_token_balances(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Token units received, sent and held by every address, over all transfers of the token."""
+    prepare(spark)
+    return holders.net_token_balances(scan_logs(spark, tables_dir), cfg)
+
+
 def holder_leaderboard_fixed20(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
     """The leaderboard with recipients kept as full 20-byte addresses."""
     return holder_leaderboard(spark, tables_dir, cfg.with_(address_mode="fixed20"))
