@@ -106,6 +106,22 @@ def nft_balances(single: DataFrame, batch: DataFrame, cfg: ChainConfig) -> DataF
     )
 
 
+def nft_id_holders(single: DataFrame, batch: DataFrame, cfg: ChainConfig) -> DataFrame:
+    """Per badge token id: wallets with a positive net balance of it, and the units they hold.
+
+    Every id that appears in the collection's ledger gets a row, also when nothing
+    of it is held any more. Net units are summed per (wallet, id) and then per id;
+    both sums combine map-side, so an id moved in a third of all transfers costs
+    one partial row per task at each step.
+    """
+    per_wallet = nft_ledger(single, batch, cfg).groupBy("wallet", "id").agg(F.sum("amount").alias("units"))
+    held = F.col("units") > 0
+    return per_wallet.groupBy("id").agg(
+        F.count(F.when(held, 1)).alias("holders"),
+        F.coalesce(F.sum(F.when(held, F.col("units"))), F.lit(0)).cast(_DEC).alias("units_held"),
+    )
+
+
 def nft_token_supply(single: DataFrame, batch: DataFrame) -> DataFrame:
     """Minted, burned and net supply per contract and token id."""
     rows = flat_transfers(single, batch).where(F.col("id").isNotNull())

@@ -202,6 +202,15 @@ def nft_balances(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAUL
     return _balances(spark, tables_dir, cfg)
 
 
+def nft_id_holders(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per badge token id: wallets holding a positive net balance and the units they hold."""
+    prepare(spark)
+    nft = bytes.fromhex(cfg.nft)
+    return ledger.nft_id_holders(
+        scan_transfer_single(spark, tables_dir, nft), scan_transfer_batch(spark, tables_dir, nft), cfg
+    )
+
+
 def nft_holder_leaderboard(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
     """Badge holders ranked by net units."""
     from ..operators.ranking import global_rank

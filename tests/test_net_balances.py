@@ -1,4 +1,4 @@
-"""Net token balances: a hand-made ledger (made up for the tests) against a brute-force sum."""
+"""Token and badge ledgers: hand-made transfers (made up for the tests) against brute force and hand sums."""
 
 from __future__ import annotations
 
@@ -63,3 +63,11 @@ def test_net_balances_add_up_to_zero(spark, sf001):
     total = df.agg({"balance_units": "sum"}).collect()[0][0]
     assert total == 0
     assert df.count() == df.select("wallet").distinct().count()
+
+
+def test_nft_id_holders_on_hand_made_transfers(spark, tmp_path):
+    # id 1: A 3-1, B 1+2, Z 4, D 1 (from a NULL sender), CC 1-1, the zero address negative.
+    # id 2: B 5 from the batch. id 3: its padded value is NULL, so nobody holds it.
+    folder = G.write_tables(spark, str(tmp_path))
+    got = {int(r.id): (r.holders, int(r.units_held)) for r in reports.nft_id_holders(spark, folder).collect()}
+    assert got == {1: (4, 10), 2: (1, 5), 3: (0, 0)}
