@@ -229,6 +229,34 @@ def first_exchange_deposit(tx: DataFrame, cfg: ChainConfig) -> DataFrame:
     )
 
 
+def exchange_first_deposit_delay_daily(deposits: DataFrame) -> DataFrame:
+    """Per deposit day and exchange: first-time depositors and their delay since their first transaction.
+
+    ``deposits`` is the result of ``first_exchange_deposit``. The median is exact
+    (the lower median: the smallest delay reached by at least half of the
+    wallets). Delays are whole days, so wallets are first counted per distinct
+    delay; the median then scans those few counts per group instead of sorting
+    every wallet of a busy day in one task.
+    """
+    keys = [utc_day("deposit_time").alias("deposit_date"), "exchange"]
+    per_delay = deposits.groupBy(*keys, F.col("days_after_first_tx").alias("delay")).agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("deposit_date", "exchange")
+    ranked = per_delay.select(
+        "deposit_date",
+        "exchange",
+        "delay",
+        "n",
+        F.sum("n").over(group.orderBy("delay").rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_upto"),
+        F.sum("n").over(group).alias("_total"),
+    )
+    return ranked.groupBy("deposit_date", "exchange").agg(
+        F.max("_total").alias("wallets"),
+        F.min(F.when(F.col("_upto") * 2 >= F.col("_total"), F.col("delay"))).cast("int").alias("median_days"),
+        (F.sum(F.col("delay") * F.col("n")) / F.max("_total")).alias("mean_days"),
+        F.max("delay").cast("int").alias("max_days"),
+    )
+
+
 def exchange_daily_inflow(tx: DataFrame, cfg: ChainConfig) -> DataFrame:
     """Per day and exchange: transactions, successes, senders and value received."""
     exchange = None

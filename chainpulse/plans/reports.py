@@ -482,6 +482,12 @@ def first_exchange_deposit(spark: SparkSession, tables_dir: str, cfg: ChainConfi
     return wallets.first_exchange_deposit(_tx(spark, tables_dir), cfg)
 
 
+
+def exchange_first_deposit_delay_daily(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per day and exchange: wallets making their first exchange deposit, with median and mean delay in days."""
+    prepare(spark)
+    return wallets.exchange_first_deposit_delay_daily(wallets.first_exchange_deposit(_tx(spark, tables_dir), cfg))
+
 # --- audits and cross-table views ------------------------------------------------------
 
 
