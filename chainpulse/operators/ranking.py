@@ -47,32 +47,44 @@ def value_range(col: str, descending: bool) -> Column:
     return F.when(F.col(col).isNull(), F.lit(limit)).otherwise(rid).cast("long")
 
 
-def global_rank(df: DataFrame, order_by: list[tuple[str, bool]], rank_col: str = "rank") -> DataFrame:
+def global_rank(
+    df: DataFrame, order_by: list[tuple[str, bool]], rank_col: str = "rank", partition_by: tuple[str, ...] = ()
+) -> DataFrame:
     """Add ``rank_col`` = 1 + number of rows strictly ahead in ``order_by`` (ties share a rank).
 
     ``order_by`` is a list of (numeric column, descending); NULLs sort last.
+    With ``partition_by`` columns the rank restarts in every partition (for
+    example one ranking per month); each partition is still cut into value
+    ranges, so a partition holding every wallet is ranked by many tasks.
     The input is read by three branches (distinct keys, range totals, final
     join), so it is first written once as a reliable checkpoint in the shared
     folder instead of being recomputed from the raw tables by each branch.
     """
     df = checkpoint(df)
+    part = list(partition_by)
     names = [name for name, _ in order_by]
     order = [_order(name, desc) for name, desc in order_by]
     lead, lead_desc = order_by[0]
-    keys = df.groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).withColumn("_range", value_range(lead, lead_desc))
-    totals = keys.groupBy("_range").agg(F.sum("_n").alias("_range_n"))
+    keys = df.groupBy(*part, *names).agg(F.count(F.lit(1)).alias("_n")).withColumn("_range", value_range(lead, lead_desc))
+    totals = keys.groupBy(*part, "_range").agg(F.sum("_n").alias("_range_n"))
+    ahead = Window.partitionBy(*part).orderBy("_range") if part else Window.orderBy("_range")
     offsets = totals.select(
+        *part,
         "_range",
-        F.coalesce(
-            F.sum("_range_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
+        F.coalesce(F.sum("_range_n").over(ahead.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
     )
-    within = _weighted_rank(keys, order, part=[F.col("_range")])
-    ranked = within.join(F.broadcast(offsets), "_range").select(
+    within = _weighted_rank(keys, order, part=[*(F.col(c) for c in part), F.col("_range")])
+    # Without partitions the offsets table is bounded by the number of ranges and
+    # is broadcast; with them it grows with the partitions, so the join is left to
+    # Spark's size-checked join selection.
+    joined_offsets = within.join(F.broadcast(offsets) if not part else offsets, [*part, "_range"])
+    ranked = joined_offsets.select(
+        *[F.col(c).alias(f"_p{i}") for i, c in enumerate(part)],
         *[F.col(name).alias(f"_k{i}") for i, name in enumerate(names)],
         (F.col("_ahead") + F.col("_offset") + 1).cast("bigint").alias(rank_col),
     )
-    cond = [df[name].eqNullSafe(ranked[f"_k{i}"]) for i, name in enumerate(names)]
+    cond = [df[c].eqNullSafe(ranked[f"_p{i}"]) for i, c in enumerate(part)]
+    cond += [df[name].eqNullSafe(ranked[f"_k{i}"]) for i, name in enumerate(names)]
     joined = df.join(ranked, cond, "left")
     return joined.select(*[df[c] for c in df.columns], ranked[rank_col])
 
