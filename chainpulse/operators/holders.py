@@ -163,3 +163,42 @@ def net_token_balances(logs: DataFrame, cfg: ChainConfig) -> DataFrame:
         F.coalesce(F.sum("sent"), F.lit(0)).cast(dec).alias("sent_units"),
     )
     return totals.withColumn("balance_units", (F.col("received_units") - F.col("sent_units")).cast(dec))
+
+
+def holder_rank_history(transfers: DataFrame) -> DataFrame:
+    """Every recipient's tokens received so far and its rank, at the end of each month.
+
+    A wallet appears in every month from its first receipt to the month of the
+    last distribution log. Ranks order wallets by tokens received up to that
+    month, descending, ties sharing a rank and a NULL total last; the NULL
+    recipient is not ranked. Per (wallet, month) sums combine first, the running
+    total is a window per wallet, and a wallet is carried only between its
+    consecutive active months. Each month is then ranked by the range-partitioned
+    rank, so no month's ranking runs in a single task.
+    """
+    wm = (
+        transfers.where(F.col("to_user_wallet").isNotNull() & F.col("block_date").isNotNull())
+        .groupBy(F.col("to_user_wallet").alias("wallet"), month_start("block_date").alias("month"))
+        .agg(F.sum("lxp_quantity").alias("q"))
+    )
+    last_month = transfers.agg(month_start(F.max("block_date"))).scalar()
+    w = Window.partitionBy("wallet").orderBy("month")
+    spans = wm.select(
+        "wallet",
+        "month",
+        F.sum("q").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("LXP"),
+        F.lead("month").over(w).alias("next_month"),
+    )
+    expanded = spans.select(
+        F.explode(
+            F.sequence(
+                F.col("month"),
+                F.coalesce(F.add_months("next_month", -1), F.lit(last_month)),
+                F.expr("INTERVAL 1 MONTH"),
+            )
+        ).alias("calendar_month"),
+        "wallet",
+        F.col("LXP").cast(_DEC).alias("LXP"),
+    )
+    ranked = global_rank(expanded, [("LXP", True)], partition_by=("calendar_month",))
+    return ranked.select("calendar_month", "wallet", "LXP", "rank")

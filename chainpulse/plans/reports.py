@@ -106,6 +106,12 @@ def net_token_balances(spark: SparkSession, tables_dir: str, cfg: ChainConfig =
     return holders.net_token_balances(scan_logs(spark, tables_dir), cfg)
 
 
+def holder_rank_history(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each recipient's tokens received so far and leaderboard rank at the end of every month."""
+    prepare(spark)
+    return holders.holder_rank_history(_transfers(spark, tables_dir, cfg))
+
+
 def holder_leaderboard_fixed20(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
     """The leaderboard with recipients kept as full 20-byte addresses."""
     return holder_leaderboard(spark, tables_dir, cfg.with_(address_mode="fixed20"))

@@ -1,4 +1,4 @@
-"""Token and badge ledgers: hand-made transfers (made up for the tests) against brute force and hand sums."""
+"""Ledgers and rank history: hand-made transfers (made up for the tests) against brute force and hand sums."""
 
 from __future__ import annotations
 
@@ -71,3 +71,26 @@ def test_nft_id_holders_on_hand_made_transfers(spark, tmp_path):
     folder = G.write_tables(spark, str(tmp_path))
     got = {int(r.id): (r.holders, int(r.units_held)) for r in reports.nft_id_holders(spark, folder).collect()}
     assert got == {1: (4, 10), 2: (1, 5), 3: (0, 0)}
+
+
+def test_holder_rank_history_on_golden_logs(spark, tmp_path):
+    # Distribution logs of the golden chain: A 1000 + 500 and B 1000 in January, nothing
+    # in February (A and B carry over), then B +501, Z 5001, D 0, CC 1500, E 1500 in March.
+    folder = G.write_tables(spark, str(tmp_path))
+    got = {
+        (r.calendar_month.isoformat(), bytes(r.wallet)): (int(r.LXP), r.rank)
+        for r in reports.holder_rank_history(spark, folder).collect()
+    }
+    z = G.Z[1:]  # the trimmed form of the zero-leading wallet
+    assert got == {
+        ("2024-01-01", G.A): (1500, 1),
+        ("2024-01-01", G.B): (1000, 2),
+        ("2024-02-01", G.A): (1500, 1),
+        ("2024-02-01", G.B): (1000, 2),
+        ("2024-03-01", z): (5001, 1),
+        ("2024-03-01", G.B): (1501, 2),
+        ("2024-03-01", G.A): (1500, 3),
+        ("2024-03-01", G.CC): (1500, 3),
+        ("2024-03-01", G.E): (1500, 3),
+        ("2024-03-01", G.D): (0, 6),
+    }
