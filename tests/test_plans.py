@@ -37,7 +37,18 @@ def test_distribution_filter_reaches_the_scan(spark, sf0001):
 
 @pytest.mark.parametrize(
     "name",
-    ["token_totals", "holder_distribution", "holder_leaderboard", "daily_wallet_growth", "total_wallets", "nft_balances"],
+    [
+        "token_totals",
+        "holder_distribution",
+        "holder_leaderboard",
+        "daily_wallet_growth",
+        "total_wallets",
+        "nft_balances",
+        "net_token_balances",
+        "nft_id_holders",
+        "exchange_first_deposit_delay_daily",
+        "holder_rank_history",
+    ],
 )
 def test_reports_stay_in_the_jvm(spark, sf0001, name):
     text = plan_text(getattr(reports, name)(spark, sf0001))
@@ -62,3 +73,18 @@ def test_leaderboard_ranks_within_value_ranges(spark, sf0001):
 def test_first_days_are_combined_before_the_shuffle(spark, sf0001):
     text = plan_text(reports.daily_wallet_growth(spark, sf0001))
     assert "partial_min" in text
+
+
+def test_rank_history_has_no_single_task_ranking(spark, sf0001):
+    df = reports.holder_rank_history(spark, sf0001)
+    df.collect()
+    text = plan_text(df)
+    # Every month is ranked within its value ranges; no exchange gathers one partition.
+    assert "SinglePartition" not in text
+    assert any("hashpartitioning(" in line and "_range" in line and "calendar_month" in line for line in text.splitlines())
+
+
+def test_ledger_sums_combine_before_the_shuffle(spark, sf0001):
+    text = plan_text(reports.net_token_balances(spark, sf0001))
+    assert "partial_sum" in text
+    assert "Generate inline" in text
