@@ -1,0 +1,40 @@
+"""Declaring tables unique on their record key skips the copy-removing shuffle, with equal results."""
+
+from __future__ import annotations
+
+import os
+
+from chainpulse.plans import reports
+from chainpulse.sources import KEYS, read_table
+from chainpulse.sources.tables import UNIQUE_KEYS_SETTING
+
+from .compare import bag, spark_rows
+from .test_plans import plan_text
+
+
+def _copy_free_tables(spark, source: str, target: str) -> str:
+    for name in ("logs", "chain_transactions", "prices"):
+        df = read_table(spark, source, name)
+        if name in KEYS and name != "prices":
+            df = df.dropDuplicates(list(KEYS[name]))
+        df.write.parquet(os.path.join(target, f"{name}.parquet"))
+    return target
+
+
+def _exchanges(df) -> int:
+    df.collect()
+    return sum(1 for line in plan_text(df).splitlines() if "Exchange" in line)
+
+
+def test_unique_tables_skip_the_dedupe_shuffle(spark, odd, tmp_path):
+    folder = _copy_free_tables(spark, odd, str(tmp_path))
+    jobs = [reports.token_totals, reports.daily_wallet_growth, reports.transaction_fees]
+    plain = [(bag(spark_rows(job(spark, folder))), _exchanges(job(spark, folder))) for job in jobs]
+    spark.conf.set(UNIQUE_KEYS_SETTING, "logs, chain_transactions")
+    try:
+        declared = [(bag(spark_rows(job(spark, folder))), _exchanges(job(spark, folder))) for job in jobs]
+    finally:
+        spark.conf.unset(UNIQUE_KEYS_SETTING)
+    for (rows, shuffles), (rows_declared, shuffles_declared) in zip(plain, declared):
+        assert rows_declared == rows
+        assert shuffles_declared < shuffles
