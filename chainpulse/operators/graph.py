@@ -1,11 +1,10 @@
-"""Wallet graphs: connected clusters of transfer partners and PageRank of senders.
+"""Connected components and PageRank as iterative DataFrame jobs.
 
-Both are iterative DataFrame jobs. Each round is a join of the edge list with the
-current node values and a map-side-combined ``groupBy``; a hub with millions of
-edges is pre-aggregated per task, and adaptive execution splits skewed join
-partitions. The node table is reliably checkpointed every round so that the
-lineage stays short and a lost executor only recomputes from the last checkpoint.
-Only one scalar per round (how much changed) reaches the driver.
+The links are written to the shared folder once, and so is the state of every round;
+a round never reads the raw tables again, its plan stays short, and a lost executor costs
+at most the current round. A round's predecessor is removed when it is no longer read.
+A node with a large share of all links is combined per task before each shuffle, and
+adaptive execution splits the joins on it. Only sums and counts reach the driver.
 """
 
 from __future__ import annotations
@@ -13,65 +12,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint
+from ..session import remove_step, write_step
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest node (unsigned byte order) of each node's component.
+def _content(edges: DataFrame) -> tuple:
+    """Count and order-free hash of distinct links: equal for equal sets."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first())
 
-    ``edges`` holds undirected links as (src, dst) in both directions. Labels
-    start as the node itself; each round a node takes the smallest label among
-    itself and its neighbours, then jumps to its label's label (pointer jumping),
-    which shortens long chains from linear to logarithmic rounds.
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``label``, the smallest node of its component, for every node that has a link.
+
+    ``edges`` holds undirected links as (src, dst), in any direction and number. Links are
+    rewired in rounds until each node is linked to its component's smallest node alone:
+    first every node hands its larger neighbours to its smallest one, then its smaller
+    ones. Chains shorten by a factor in each round, and the number of links never grows.
     """
-    labels = edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = checkpoint(labels)
-    for _ in range(max_rounds):
-        offered = edges.join(labels, edges["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
-        )
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        stepped = labels.join(best, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
+    spark = edges.sparkSession
+    links = edges.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+    now, path = write_step(links.where("hi != lo").distinct(), "links")
+    before = _content(now)
+    while True:
+        both = now.select(F.col("hi").alias("node"), F.col("lo").alias("other")).unionByName(
+            now.select(F.col("lo").alias("node"), F.col("hi").alias("other"))
         )
-        parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        )
-        jumped = checkpoint(jumped)
-        before = labels.select("node", F.col("label").alias("before"))
-        changed = jumped.join(before, "node").where(F.col("label") != F.col("before")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+        least = both.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("least", "node"))
+        larger = both.where("other > node").join(least, "node").select(F.col("other").alias("hi"), F.col("least").alias("lo")).distinct()
+        root = larger.groupBy("hi").agg(F.min("lo").alias("root"))
+        smaller = larger.join(root, "hi").where("lo != root").select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
+        rewired = smaller.unionByName(root.select("hi", F.col("root").alias("lo"))).distinct()
+        following, following_path = write_step(rewired, "links")
+        after = _content(following)
+        remove_step(spark, path)
+        now, path = following, following_path
+        if after == before:
+            roots = now.select(F.col("lo").alias("node"), F.col("lo").alias("label")).distinct()
+            return now.select(F.col("hi").alias("node"), F.col("lo").alias("label")).unionByName(roots)
+        before = after
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 300) -> DataFrame:
-    """PageRank with dangling mass spread evenly; iterates to a fixed point.
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+    """PageRank with the rank of nodes without links out spread evenly: ``node`` and ``rank``.
 
-    ``nodes`` has one column ``node``; ``edges`` distinct (src, dst) without
-    self-loops. Stops when the largest change of any rank is below ``tol``.
+    ``nodes`` has distinct values in ``node``; ``edges`` distinct (src, dst) without loops.
+    Rounds go on until no rank changes by more than ``tolerance`` of itself, however small
+    it is; each round shrinks the changes by ``damping``. Without nodes the result is empty.
     """
-    n = nodes.count()
-    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = checkpoint(edges.join(out_deg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")))
-    dangling = checkpoint(nodes.join(out_deg, nodes["node"] == out_deg["src"], "left_anti").select("node"))
-    ranks = checkpoint(nodes.select("node", F.lit(1.0 / n).alias("rank")))
-    base = (1.0 - damping) / n
-    for _ in range(max_rounds):
-        lost = dangling.join(ranks, "node").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        contrib = (
-            weighted.join(ranks, weighted["src"] == ranks["node"])
-            .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
-        )
-        new = nodes.join(contrib, nodes["node"] == contrib["dst"], "left").select(
-            "node", (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + lost / F.lit(float(n)))).alias("rank")
-        )
-        new = checkpoint(new)
-        delta = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks = new
-        if delta is None or delta < tol:
-            break
-    return ranks
+    spark = nodes.sparkSession
+    out = edges.groupBy("src").agg((1.0 / F.count(F.lit(1))).alias("share"))
+    links, _ = write_step(edges.join(out, "src").select("src", "dst", "share"), "links")
+    start = nodes.join(out, nodes["node"] == out["src"], "left").select("node", F.col("src").isNull().alias("ends"), F.lit(1.0).alias("rank"))
+    # Ranks are kept as multiples of the mean rank, so that their size doesn't depend on the number of nodes.
+    now, path = write_step(start, "ranks")
+    n, lost = now.agg(F.count(F.lit(1)), F.sum(F.when(F.col("ends"), F.col("rank")))).first()
+    change = float("inf") if n else 0.0
+    while change > tolerance:
+        received = links.join(now, links["src"] == now["node"]).groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("received"))
+        everywhere = (1.0 - damping) + damping * (lost or 0.0) / n
+        rank = F.lit(everywhere) + F.lit(damping) * F.coalesce("received", F.lit(0.0))
+        step = now.join(received, now["node"] == received["dst"], "left").select("node", "ends", F.col("rank").alias("before"), rank.alias("rank"))
+        following, following_path = write_step(step, "ranks")
+        change, lost = following.agg(F.max(F.abs(F.col("rank") / F.col("before") - 1.0)), F.sum(F.when(F.col("ends"), F.col("rank")))).first()
+        remove_step(spark, path)
+        now, path = following.drop("before"), following_path
+    return now.select("node", (F.col("rank") / F.lit(float(n or 1))).alias("rank"))

@@ -7,9 +7,10 @@ under the cluster's shared checkpoint folder, which is read from the session.
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SCALE_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -31,15 +32,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
 
     It must be reachable by every executor (HDFS, S3, a shared mount); state written
-    there survives the loss of any executor. When the session names none, a folder
-    under the warehouse directory (the cluster's shared table storage) is used and
-    recorded in the session, so every later job of the session agrees on it.
+    there survives the loss of any executor. Only a local session, whose executors are
+    the driver itself, may go without: it uses a folder under its warehouse.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
-        path = spark.sparkContext.getCheckpointDir()
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
@@ -48,9 +49,26 @@ def new_work_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpoint(df):
+def checkpoint(df: DataFrame) -> DataFrame:
     """Cut a long lineage with a reliable checkpoint in the shared folder."""
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def write_step(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """Computes ``df`` once into the shared folder; returns the table read back and its folder.
+
+    Unlike a checkpoint, a written table has a size that Spark knows when it plans a join,
+    and ``remove_step`` can free it as soon as the next step no longer needs it.
+    """
+    path = new_work_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def remove_step(spark: SparkSession, path: str) -> None:
+    """Removes a folder that ``write_step`` made in this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
