@@ -143,6 +143,7 @@ def near_links(classes: DataFrame, distance: int, most_in_group: int = MOST_IN_G
 
     def compare(group: pa.Table) -> pa.Table:
         ids, fps, signature, home, block = (np.asarray(group[c].combine_chunks()) for c in ("id", "fp", "signature", "home", "block"))
+        fps = fps.view(np.uint64)  # bits of a signed number would be counted in its absolute value
         order = np.lexsort((~home, signature))
         ids, fps, signature, home, block = (x[order] for x in (ids, fps, signature, home, block))
         ends = np.flatnonzero(np.diff(signature, append=signature[-1] + 1)) + 1

@@ -64,8 +64,8 @@ def test_unequal_thresholds_lose_no_link(spark):
     prints = [int(c) for c in centres]
     for c in centres:
         for _ in range(10):
-            flips = sum(1 << int(b) for b in rnd.choice(63, rnd.integers(0, 7), replace=False))
-            prints.append(int(c) ^ flips)
+            flips = sum(1 << int(b) for b in rnd.choice(64, rnd.integers(0, 7), replace=False))
+            prints.append(((int(c) ^ flips) + 2**63) % 2**64 - 2**63)
     prints = dict(enumerate(sorted(set(prints))))
     classes = spark.createDataFrame([*prints.items()], "id long, fp long")
     for distance in (1, 3, 6):
