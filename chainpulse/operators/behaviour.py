@@ -123,19 +123,17 @@ def wallet_segments(profile: DataFrame, activity: DataFrame, k: int = 5, seed: i
     return model.transform(feats).select("wallet", F.col("segment").cast("int").alias("segment"), "tokens", "nfts", "transactions")
 
 
-def new_wallet_forecast(daily: DataFrame, horizon: int = 30, history_days: int = 120) -> DataFrame:
+def new_wallet_forecast(daily: DataFrame, horizon: int = 30) -> DataFrame:
     """Forecast first-time senders for the next ``horizon`` days.
 
-    The daily series (gaps filled with 0) of the last ``history_days`` days is
-    fitted with a linear trend plus day-of-week effects on log1p(new wallets).
+    The whole daily series, gaps filled with 0, is fitted with a linear trend plus
+    day-of-week effects on log1p(new wallets); it has one row per day.
     """
     bounds = daily.agg(F.min("tx_date").alias("lo"), F.max("tx_date").alias("hi"))
     days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("tx_date"))
     series = days.join(daily.select("tx_date", "new_wallets"), "tx_date", "left").select(
         "tx_date", F.coalesce("new_wallets", F.lit(0)).alias("new_wallets")
     )
-    last = daily.agg(F.max("tx_date")).scalar()
-    recent = series.where(F.datediff(last, F.col("tx_date")) < history_days)
     future = bounds.select(F.explode(F.sequence(F.date_add("hi", 1), F.date_add("hi", horizon))).alias("tx_date"))
     origin = F.lit("1970-01-01").cast("date")
 
@@ -146,7 +144,7 @@ def new_wallet_forecast(daily: DataFrame, horizon: int = 30, history_days: int =
 
     encoder = OneHotEncoder(inputCols=["dow"], outputCols=["dow_vec"], dropLast=True)
     assembler = VectorAssembler(inputCols=["t", "dow_vec"], outputCol="features")
-    train = design(recent).withColumn("label", F.log1p("new_wallets"))
+    train = design(series).withColumn("label", F.log1p("new_wallets"))
     model = Pipeline(stages=[encoder, assembler, LinearRegression(regParam=0.01)]).fit(train)
     scored = model.transform(design(future))
     return scored.select(

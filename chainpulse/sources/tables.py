@@ -53,15 +53,6 @@ def scan_address_labels(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "address_labels")
 
 
-UNIQUE_KEYS_SETTING = "chainpulse.sources.uniqueKeyTables"
-
-
-def unique_key_tables(spark: SparkSession) -> set[str]:
-    """Tables the session declares to hold one row per record key (comma-separated setting)."""
-    value = spark.conf.get(UNIQUE_KEYS_SETTING, "") or ""
-    return {name.strip() for name in value.split(",") if name.strip()}
-
-
 def distinct_records(df: DataFrame, table: str, *columns: str) -> DataFrame:
     """One row per identifying key of ``table``; copies of a record collapse.
 
@@ -72,14 +63,8 @@ def distinct_records(df: DataFrame, table: str, *columns: str) -> DataFrame:
     record is kept; Spark then carries the other columns as ``first`` values,
     which it aggregates by sorting once any of them is binary, so that form is
     for inputs already cut down by a selective filter.
-
-    A table named in the session setting ``chainpulse.sources.uniqueKeyTables``
-    (for example tables written by the loaders, which keep one copy per key) is
-    taken as already unique, and its shuffle for removing copies is skipped.
     """
     keys = list(KEYS[table])
-    if table in unique_key_tables(df.sparkSession):
-        return df.select(*dict.fromkeys([*keys, *columns])) if columns else df
     if not columns:
         return df.dropDuplicates(keys)
     return df.select(*dict.fromkeys([*keys, *columns])).distinct()
