@@ -189,10 +189,12 @@ def batch_transfer_items(spark: SparkSession, tables_dir: str, cfg: ChainConfig
     return items.select("contract_address", "evt_tx_hash", "evt_index", "position", "from", "to", "id", "value")
 
 
-def load_nft_transfers(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Single and batch transfers flattened into one row per moved token id."""
-    prepare(spark)
-    return ledger.flat_transfers(scan_transfer_single(spark, tables_dir), scan_transfer_batch(spark, tables_dir))
+def load_nft_transfers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Single and batch transfers flattened into one stored table with a row per moved token id."""
+    from ..session import new_work_path
+    from ..sources import loaders
+
+    return loaders.load_nft_transfers(spark, tables_dir, out_dir or new_work_path(spark, "load_nft_transfers"))
 
 
 def nft_ledger(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -662,14 +664,17 @@ REPORTS = (
 def refresh_reports(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of=None, cfg: ChainConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Compute the six dashboard reports for one ``as_of`` date and write each to ``out_dir/<report>``.
+    """Load the raw tables, compute the six dashboard reports from them for one ``as_of`` date and write them.
 
+    The clean tables go to ``out_dir/tables``, each report to ``out_dir/<report>``.
     Returns one row per report with its row count and folder.
     """
     from ..session import new_work_path
+    from ..sources import loaders
 
     prepare(spark)
     out_dir = out_dir or new_work_path(spark, "reports")
+    tables_dir = loaders.load_all(spark, tables_dir, f"{out_dir}/tables")
     written = []
     for name in REPORTS:
         job = globals()[name]

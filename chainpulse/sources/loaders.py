@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions import utc_day
+from ..operators import ledger
 from ..session import prepare
-from .tables import read_table
+from .schemas import SCHEMAS
+from .tables import read_table, table_path
 
 
 def _first_failure(rules: list[tuple[str, Column]]) -> Column:
@@ -38,19 +41,24 @@ def _not_null(*cols: str) -> Column:
     return cond
 
 
-def _split_and_write(df: DataFrame, reason: Column, out_dir: str, keys: list[str] | None, partition: Column, part_name: str):
-    tagged = df.withColumn("_reason", reason)
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    (
-        tagged.where(F.col("_reason").isNotNull())
-        .withColumnRenamed("_reason", "reason")
-        .write.mode("overwrite")
-        .parquet(f"{out_dir}/quarantine")
-    )
-    valid = tagged.where(F.col("_reason").isNull()).drop("_reason")
-    clean = valid.dropDuplicates(keys) if keys else valid.distinct()
-    clean.withColumn(part_name, partition).write.mode("overwrite").partitionBy(part_name).parquet(f"{out_dir}/table")
+def _write_by_day(df: DataFrame, path: str, day: str) -> None:
+    """Replaces the table at ``path``, one folder per day.
+
+    Rows are gathered by day before they are written. Spark splits large days and combines
+    small ones by their measured size, so that a day has few files, and no task a whole hot one.
+    """
+    gathered = df.hint("rebalance", F.col(day))
+    gathered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(day).parquet(path)
+
+
+def _load(spark: SparkSession, raw_dir: str, out_dir: str, name: str, rules: list[tuple[str, Column]], keys: list[str] | None, day: Column, day_name: str, repeats: bool = False) -> DataFrame:
+    prepare(spark)
+    tagged = read_table(spark, raw_dir, name).withColumn("reason", _first_failure(rules))
+    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/{name}_quarantine")
+    valid = tagged.where(F.col("reason").isNull()).drop("reason")
+    clean = valid if repeats else valid.dropDuplicates(keys) if keys else valid.distinct()
+    _write_by_day(clean.withColumn(day_name, day), table_path(out_dir, name), day_name)
+    return read_table(spark, out_dir, name)
 
 
 def log_rules() -> list[tuple[str, Column]]:
@@ -90,34 +98,54 @@ def price_rules() -> list[tuple[str, Column]]:
     ]
 
 
+def transfer_rules() -> list[tuple[str, Column]]:
+    return [("missing required column", _not_null("contract_address", "evt_tx_hash", "evt_index", "evt_block_time"))]
+
+
 def load_logs(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     """Validate, de-duplicate and store raw logs partitioned by block_date; returns the clean table."""
-    prepare(spark)
-    raw = read_table(spark, raw_dir, "logs")
-    _split_and_write(raw, _first_failure(log_rules()), out_dir, ["block_number", "index"], F.col("block_date"), "day")
-    return spark.read.parquet(f"{out_dir}/table").drop("day")
+    return _load(spark, raw_dir, out_dir, "logs", log_rules(), ["block_number", "index"], F.col("block_date"), "block_date")
 
 
 def load_transactions(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     """Validate, de-duplicate by hash and store transactions partitioned by block_date."""
-    prepare(spark)
-    raw = read_table(spark, raw_dir, "chain_transactions")
-    _split_and_write(raw, _first_failure(transaction_rules()), out_dir, ["hash"], F.col("block_date"), "day")
-    return spark.read.parquet(f"{out_dir}/table").drop("day")
+    return _load(spark, raw_dir, out_dir, "chain_transactions", transaction_rules(), ["hash"], F.col("block_date"), "block_date")
 
 
-def load_prices(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
+def load_prices(spark: SparkSession, raw_dir: str, out_dir: str, repeats: bool = False) -> DataFrame:
     """Validate the minute price feed, drop exact repeats and store it partitioned by day.
 
     Rows that share (minute, blockchain, symbol) but differ elsewhere are all kept:
-    conflicts in the feed are reported (price coverage audit), not resolved here.
+    conflicts in the feed are reported (price coverage audit), not resolved here. With
+    ``repeats``, exact repeats stay too, as the fee reports count a price as often as it stands.
     """
+    return _load(spark, raw_dir, out_dir, "prices", price_rules(), None, utc_day("minute"), "day", repeats)
+
+
+def load_transfers(spark: SparkSession, raw_dir: str, out_dir: str) -> None:
+    """De-duplicate single and batch multi-token transfers and store them partitioned by day."""
+    for name in ("transfer_single", "transfer_batch"):
+        _load(spark, raw_dir, out_dir, name, transfer_rules(), ["evt_tx_hash", "evt_index"], utc_day("evt_block_time"), "day")
+
+
+def load_nft_transfers(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
+    """Flatten single and batch transfers into one stored table with a row per moved token id."""
     prepare(spark)
-    raw = read_table(spark, raw_dir, "prices")
-    _split_and_write(raw, _first_failure(price_rules()), out_dir, None, utc_day("minute"), "day")
-    return spark.read.parquet(f"{out_dir}/table").drop("day")
+    flat = ledger.flat_transfers(read_table(spark, raw_dir, "transfer_single"), read_table(spark, raw_dir, "transfer_batch"))
+    path = table_path(out_dir, "nft_transfers")
+    _write_by_day(flat.withColumn("day", utc_day("evt_block_time")), path, "day")
+    return spark.read.schema(flat.schema).parquet(path).select(flat.columns)
+
+
+def load_all(spark: SparkSession, raw_dir: str, out_dir: str) -> str:
+    """Load every table that the reports read; ``out_dir`` can then stand for ``raw_dir``."""
+    load_logs(spark, raw_dir, out_dir)
+    load_transactions(spark, raw_dir, out_dir)
+    load_prices(spark, raw_dir, out_dir, repeats=True)
+    load_transfers(spark, raw_dir, out_dir)
+    return out_dir
 
 
-def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows a loader rejected, with the reason."""
-    return spark.read.parquet(f"{out_dir}/quarantine")
+def quarantine(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """Rows of table ``name`` that its loader rejected, with the reason."""
+    return spark.read.schema(StructType([*SCHEMAS[name], StructField("reason", StringType())])).parquet(f"{out_dir}/{name}_quarantine")

@@ -24,7 +24,8 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     if source.startswith("catalog:"):
         df = spark.table(f"{source[len('catalog:'):]}.{name}")
         return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema])
-    return spark.read.schema(schema).parquet(table_path(source, name))
+    # A column that names the folders of a partitioned table is read last; the declared order holds.
+    return spark.read.schema(schema).parquet(table_path(source, name)).select(*[f"`{f.name}`" for f in schema])
 
 
 def scan_logs(spark: SparkSession, source: str) -> DataFrame:

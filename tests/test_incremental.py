@@ -132,11 +132,29 @@ def test_log_loader_quarantines_and_is_repeatable(spark, tmp_path):
     first = loaders.load_logs(spark, raw, out)
     assert first.count() == len(rows)
     before = bag(first)
-    reasons = sorted(r[0] for r in loaders.quarantine(spark, out).select("reason").collect())
+    reasons = sorted(r[0] for r in loaders.quarantine(spark, out, "logs").select("reason").collect())
     assert reasons == ["block_date is not the UTC date of block_time", "tx_from is not 20 bytes"]
     again = loaders.load_logs(spark, raw, out)
     assert bag(again) == before
-    assert any(p.startswith("day=") for p in os.listdir(out + "/table"))
+    days = [p for p in os.listdir(out + "/logs.parquet") if p.startswith("block_date=")]
+    assert len(days) == len({r["block_date"] for r in rows})
+    assert all(sum(f.endswith(".parquet") for f in os.listdir(f"{out}/logs.parquet/{d}")) == 1 for d in days)
+
+
+def test_loaders_accept_empty_and_wholly_rejected_tables(spark, tmp_path):
+    broken = [dict(r, hash=b"short") for r in G.tx_rows()]
+    raw = G.write_tables(spark, str(tmp_path / "raw"), logs=[], prices=[], chain_transactions=broken)
+    out = str(tmp_path / "clean")
+    assert loaders.load_logs(spark, raw, out).count() == loaders.load_prices(spark, raw, out).count() == 0
+    assert loaders.load_transactions(spark, raw, out).count() == 0
+    assert loaders.quarantine(spark, out, "chain_transactions").count() == len(broken)
+
+
+def test_reports_on_loaded_tables_equal_those_on_raw_ones(spark, odd, tmp_path):
+    written = {r.report: r for r in reports.refresh_reports(spark, odd, str(tmp_path), as_of="2025-01-15").collect()}
+    assert set(written) == set(reports.REPORTS)
+    for name in ("token_totals", "holder_leaderboard", "total_wallets"):
+        assert bag(spark.read.parquet(written[name].path)) == bag(getattr(reports, name)(spark, odd))
 
 
 def test_transaction_and_price_loaders(spark, tmp_path):
@@ -151,5 +169,5 @@ def test_transaction_and_price_loaders(spark, tmp_path):
     p = loaders.load_prices(spark, raw, str(tmp_path / "prices"))
     # The repeated row is dropped; the off-minute and NaN rows go to quarantine.
     assert p.count() == len(prices)
-    reasons = sorted(r[0] for r in loaders.quarantine(spark, str(tmp_path / "prices")).select("reason").collect())
+    reasons = sorted(r[0] for r in loaders.quarantine(spark, str(tmp_path / "prices"), "prices").select("reason").collect())
     assert reasons == ["minute is not a whole minute", "price is not finite and positive"]
