@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from array import array
 
 import numpy as np
 import tiktoken
@@ -73,16 +74,16 @@ class ChunkEncoder:
         self.bytes_of = {i: t for t, i in ranks.items()} | {i: t.encode() for t, i in self.added.items()}
         self.split = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
         self.mean_bits, self.least_chunk, self.most_kept = mean_bits, least_chunk, most_kept
-        self.known: dict[bytes, list[int]] = {}
+        self.known: dict[bytes, array] = {}
         self.kept = self.reused = 0
 
-    def _chunk(self, chunk: bytes) -> list[int]:
+    def _chunk(self, chunk: bytes) -> array:
         ids = self.known.get(chunk)
         if ids is None:
             if self.kept > self.most_kept:
                 self.known.clear()
                 self.kept = 0
-            ids = self.known[chunk] = self.bpe.encode_ordinary(chunk.decode())
+            ids = self.known[chunk] = array("i", self.bpe.encode_ordinary(chunk.decode()))
             self.kept += len(chunk)
         else:
             self.reused += len(chunk)
@@ -143,7 +144,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
 
     def start():
         encoder = _encoder(tokenizer)
-        return lambda text: (encoder.encode(text),)
+        return lambda text: (np.array(encoder.encode(text), np.int32),)  # four bytes an id, as a batch has millions
 
     return docs.select(F.col(id_col), text_function(start, "ids array<int>")(text_col).alias("of")).select(id_col, "of.ids")
 

@@ -26,7 +26,7 @@ from .decontamination import words_of
 #: Labelled texts learned from, about; a larger set is sampled by a hash of the id.
 MOST_LEARNED = 12_000
 #: Word hashes that a worker keeps; beyond them it starts afresh.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 300_000
 
 
 class Settings(NamedTuple):
