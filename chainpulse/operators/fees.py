@@ -47,9 +47,9 @@ def priced_pairs(tx: DataFrame, prices: DataFrame, cfg: ChainConfig) -> DataFram
     A minute with k price rows yields k rows, as the daily fee report counts them.
     """
     rows = distinct_records(
-        tx, "chain_transactions", "block_time", "from", "to", "success", "gas_price", "gas_used"
+        tx, "chain_transactions", "block_time", "success", "gas_price", "gas_used"
     ).select(
-        "hash", "block_time", "from", "to", "success", "gas_price", "gas_used",
+        "hash", "block_time", "success", "gas_price", "gas_used",
         F.date_trunc("minute", "block_time").alias("minute"),
     )
     series = fee_price_series(prices, cfg)
@@ -57,8 +57,6 @@ def priced_pairs(tx: DataFrame, prices: DataFrame, cfg: ChainConfig) -> DataFram
     wei = fee_wei()
     return joined.select(
         "hash",
-        "from",
-        "to",
         "success",
         utc_day("block_time").alias("tx_date"),
         "minute",

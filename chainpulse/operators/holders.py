@@ -78,12 +78,14 @@ def band_nft_summary(band_rows: DataFrame) -> DataFrame:
     )
 
 
-def wallet_rank_lookup(leaderboard: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Rows of the full leaderboard for queried 20-byte addresses (matched without leading zero bytes).
+def wallet_rank_lookup(leaderboard: DataFrame, addresses: DataFrame, cfg: ChainConfig) -> DataFrame:
+    """Rows of the full leaderboard for queried 20-byte addresses, matched as ``cfg.address_mode`` keeps wallets.
 
     ``addresses`` has one binary column ``address``; repeats are allowed.
     """
-    wanted = addresses.select("address").distinct().withColumn("_key", ltrim_zero_bytes("address"))
+    wanted = addresses.select("address").distinct().withColumn(
+        "_key", F.col("address") if cfg.address_mode == "fixed20" else ltrim_zero_bytes("address")
+    )
     return wanted.join(leaderboard, wanted["_key"] == leaderboard["wallet"]).select(
         wanted["address"], "rank", "LXP", "NFTs"
     )

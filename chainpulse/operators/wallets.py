@@ -9,7 +9,7 @@ its earliest day sending to X equals its first day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import ChainConfig
@@ -86,23 +86,30 @@ def new_wallets_by_exchange(tx: DataFrame, cfg: ChainConfig) -> DataFrame:
     return daily.select("tx_date", stack.alias("e")).select("tx_date", "e.exchange", "e.wallets")
 
 
+def folded(text: Column) -> Column:
+    """Text without surrounding white space, equal for spellings that differ in case only.
+
+    Lower case of upper case folds letters such as the German sharp s. The Greek sigma is
+    set apart, as its lower case depends on its place in the word.
+    """
+    bare = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    return F.lower(F.translate(F.upper(bare), "\u03a3", "\u03c3"))
+
+
 def new_wallets_by_label(tx: DataFrame, labels: DataFrame) -> DataFrame:
     """First-day senders attributed to exchanges named in the label table.
 
-    The label table is a small dimension (tens of rows, independent of chain
-    volume) and is broadcast; senders never are.
+    Names and categories differ in case and white space. Spark broadcasts the label
+    table if its size allows.
     """
     cex = (
-        labels.where(F.lower(F.trim(F.col("category"))) == "cex")
-        .select(
-            F.col("address").alias("to"),
-            F.element_at(F.split(F.lower(F.trim(F.col("name"))), r"\s+"), 1).alias("exchange"),
-        )
+        labels.where(folded(F.col("category")) == "cex")
+        .select(F.col("address").alias("to"), F.regexp_extract(folded(F.col("name")), r"(?U)^\S+", 0).alias("exchange"))
         .distinct()
     )
     rows = tx.where(F.col("block_time").isNotNull()).select("from", "to", utc_day("block_time").alias("tx_date"))
     first = rows.groupBy("from").agg(F.min("tx_date").alias("first_day"))
-    to_cex = rows.join(F.broadcast(cex), "to").select("from", "tx_date", "exchange").distinct()
+    to_cex = rows.join(cex, "to").select("from", "tx_date", "exchange").distinct()
     return (
         to_cex.join(first, "from")
         .where(F.col("tx_date") == F.col("first_day"))

@@ -132,7 +132,7 @@ def wallet_rank_lookup(
     spark: SparkSession, tables_dir: str, addresses: DataFrame, cfg: ChainConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Rank, tokens and badge units of the queried addresses in the full leaderboard."""
-    return holders.wallet_rank_lookup(holder_leaderboard(spark, tables_dir, cfg), addresses)
+    return holders.wallet_rank_lookup(holder_leaderboard(spark, tables_dir, cfg), addresses, cfg)
 
 
 def top_token_recipients(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG, k: int = 100) -> DataFrame:

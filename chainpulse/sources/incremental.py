@@ -31,7 +31,9 @@ class VersionedTable:
     def _commits(self) -> list[tuple[int, str, str]]:
         try:
             rows = self.spark.read.parquet(f"{self.root}/_commits").orderBy("version").collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # anything else must not restart the table from nothing
+                raise
             return []
         return [(r["version"], r["kind"], r["folder"]) for r in rows]
 

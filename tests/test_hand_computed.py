@@ -63,6 +63,20 @@ def test_prices_attach_by_exact_minute(spark, chain):
     assert [f for _, f in prices if f] == pytest.approx([0.2, 0.4, 1.5, 0.2, 0.3])
 
 
+def test_rank_lookup_finds_zero_leading_wallets_in_both_modes(spark, chain):
+    asked = spark.createDataFrame([(bytearray(G.Z),), (bytearray(G.OTHER),)], "address binary")
+    for mode, badges in (("trimmed", 0), ("fixed20", 4)):
+        found = reports.wallet_rank_lookup(spark, chain, asked, DEFAULT_CONFIG.with_(address_mode=mode))
+        assert bag(spark_rows(found)) == bag([(G.Z, 1, 5001, badges)])
+
+
+def test_labels_ignore_case_and_white_space(spark, tmp_path):
+    names = [(G.OKX, "\u00a0Stra\u00dfe\tOne ", " CEX\n"), (G.OKX, "STRASSE two", "cex"), (G.BYBIT, "Other", "dex"), (G.GATE, "\u039f\u03a3", "Cex")]
+    labels = [dict(zip(("address", "name", "category"), row)) for row in names]
+    folder = G.write_tables(spark, str(tmp_path), address_labels=labels)
+    assert bag(spark_rows(reports.new_wallets_by_label(spark, folder))) == bag([(JAN, "strasse", 1), (MAR, "\u03bf\u03c3", 1)])
+
+
 def test_calendar_covers_every_month(spark, chain):
     months = [r[0] for r in reports.month_calendar(spark, chain, as_of=G.AS_OF).orderBy("calendar_month").collect()]
     assert months == [day("2023-12-01"), *(day(f"2024-0{m}-01") for m in range(1, 6))]
