@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import utc_day
+from ..session import write_step
 from ..sources import distinct_records
 
 ACTIVITY_FEATURES = [
@@ -31,18 +32,36 @@ ACTIVITY_FEATURES = [
 
 
 def sender_features(tx: DataFrame) -> DataFrame:
-    """Per sender: activity counts and the derived model features."""
+    """Per sender: activity counts and the derived model features.
+
+    Transactions are first summed up per sender and day, with the hours seen as bits of one
+    number, and counterparties per sender and address. Days, hours and counterparties are
+    then plain counts, and a sender with a large share of all rows is combined in each task.
+    """
     rows = distinct_records(tx, "chain_transactions", "from", "block_time", "to", "success", "gas_price")
-    agg = rows.groupBy(F.col("from").alias("wallet")).agg(
-        F.count(F.lit(1)).alias("transactions"),
-        F.count_distinct(utc_day("block_time")).alias("active_days"),
-        F.count_distinct("to").alias("counterparties"),
-        F.avg(F.when(F.col("success"), 0.0).otherwise(1.0)).alias("failed_share"),
-        F.avg(F.log1p(F.col("gas_price").cast("double"))).alias("log_gas_price"),
-        F.count_distinct(F.hour("block_time")).alias("active_hours"),
+    rows = rows.withColumnRenamed("from", "wallet")
+    gas = F.log1p(F.col("gas_price").cast("double"))
+    daily = rows.groupBy("wallet", utc_day("block_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("success"), 1)).alias("succeeded"),
+        F.sum(gas).alias("gas"),
+        F.count(gas).alias("gas_known"),
+        F.bit_or(F.call_function("shiftleft", F.lit(1), F.hour("block_time"))).alias("hours"),
         F.min("block_time").alias("first_time"),
         F.max("block_time").alias("last_time"),
     )
+    activity = daily.groupBy("wallet").agg(
+        F.sum("n").alias("transactions"),
+        F.count("day").alias("active_days"),
+        (1.0 - F.sum("succeeded") / F.sum("n")).alias("failed_share"),
+        (F.sum("gas") / F.sum("gas_known")).alias("log_gas_price"),
+        F.coalesce(F.bit_count(F.bit_or("hours")), F.lit(0)).alias("active_hours"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+    )
+    met = rows.where(F.col("to").isNotNull()).groupBy("wallet", "to").agg(F.lit(1).alias("one")).groupBy("wallet").agg(F.count("one").alias("met"))
+    agg = activity.join(met.withColumnRenamed("wallet", "sender"), F.col("wallet").eqNullSafe(F.col("sender")), "left")
+    agg = agg.withColumn("counterparties", F.coalesce("met", F.lit(0))).drop("sender", "met")
     span = F.col("last_time").cast("double") - F.col("first_time").cast("double")
     return agg.select(
         "*",
@@ -62,7 +81,7 @@ def bot_wallet_scores(tx: DataFrame, labels: DataFrame) -> DataFrame:
     d the Euclidean distance to the profile over k features, so 1 is identical
     behaviour. With no labelled bot among the senders every score is NULL.
     """
-    feats = sender_features(tx)
+    feats, _ = write_step(sender_features(tx), "sender-features")  # read three times below
     bots = labels.where(F.lower(F.trim("category")) == "bot").select(F.col("address").alias("wallet")).distinct()
     flagged = feats.join(bots.withColumn("is_labelled_bot", F.lit(True)), "wallet", "left").withColumn(
         "is_labelled_bot", F.coalesce("is_labelled_bot", F.lit(False))
@@ -119,6 +138,7 @@ def wallet_segments(profile: DataFrame, activity: DataFrame, k: int = 5, seed: i
             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment"),
         ]
     )
+    feats, _ = write_step(feats, "segment-features")  # clustering reads them many times
     model = pipeline.fit(feats)
     return model.transform(feats).select("wallet", F.col("segment").cast("int").alias("segment"), "tokens", "nfts", "transactions")
 

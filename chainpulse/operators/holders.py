@@ -97,7 +97,8 @@ def monthly_tier_distribution(transfers: DataFrame, cfg: ChainConfig) -> DataFra
     Per (wallet, month) sums are combined first; each wallet's running total is
     then a window partitioned by wallet (bounded by the number of months), and a
     wallet's tier is carried into the following months without activity by
-    expanding only between its consecutive active months.
+    expanding only between its consecutive active months. A recipient whose amounts
+    so far are all unknown (NULL) has no holding and thus no tier yet.
     """
     wm = (
         transfers.where(F.col("to_user_wallet").isNotNull() & F.col("lxp_quantity").isNotNull())
