@@ -1,18 +1,21 @@
 """Tables kept current by merging batches, idempotently and with atomic commits.
 
-A table is a folder of versions. A merge writes its data to a fresh folder and
-only then records a commit row naming that folder; readers see committed folders
-only, so a merge that dies part way leaves no partial batch behind and the next
-attempt simply writes another fresh folder. Keys already merged are remembered,
-so applying the same batch again changes nothing and late rows are merged like
-any other. The commit log is itself a small Spark table (one row per merge).
+A merge costs about as much as its batch. New records are added to folders partitioned
+by day, and only the days that a batch has are searched for records merged before. Totals
+per wallet are kept as the sums of each batch, which add up when the table is read, and
+are combined into one part every ``MOST_PARTS`` merges.
+
+A merge writes its data to fresh folders and only then records a commit naming them.
+Readers see committed folders only, so a merge that dies part way leaves no partial batch
+behind, and the next attempt simply writes other folders. Applying the same batch again
+changes nothing, and late rows are merged like any other.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -20,54 +23,63 @@ from ..config import DEFAULT_CONFIG, ChainConfig
 from ..functions import utc_day
 from ..operators import transfers
 
+#: Parts of per-wallet sums that a read adds up at most.
+MOST_PARTS = 20
+
 
 class VersionedTable:
-    """Append-only parts or whole-table versions under ``root``, made visible by commit rows."""
+    """Folders of several kinds under ``root``, made visible by commits."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def _commits(self) -> list[tuple[int, str, str]]:
         try:
-            rows = self.spark.read.parquet(f"{self.root}/_commits").orderBy("version").collect()
+            rows = spark.read.parquet(f"{self.root}/_commits").orderBy("version").collect()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":  # anything else must not restart the table from nothing
                 raise
-            return []
-        return [(r["version"], r["kind"], r["folder"]) for r in rows]
-
-    def next_version(self) -> int:
-        commits = self._commits()
-        return (max(v for v, _, _ in commits) + 1) if commits else 0
-
-    def folders(self, kind: str) -> list[str]:
-        return [f for _, k, f in self._commits() if k == kind]
-
-    def write(self, df: DataFrame, kind: str, partition_by: list[str] | None = None) -> str:
-        folder = f"{self.root}/{kind}/{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(folder)
+            rows = []
+        self.version = rows[-1]["version"] + 1 if rows else 0
+        self.parts: dict[str, list[str]] = {}
+        for row in rows:
+            self._add(row["kind"], row["folder"], row["replaces"])
+
+    def _add(self, kind: str, folder: str, replaces: bool) -> None:
+        self.parts[kind] = [folder] if replaces else [*self.parts.get(kind, []), folder]
+
+    def write(self, df: DataFrame, kind: str, day: str | None = None) -> str:
+        """Writes a part, which nobody sees before it is committed; with ``day``, one folder for each day."""
+        folder = f"{self.root}/{kind}/part={uuid.uuid4().hex}"
+        if day:
+            df.hint("rebalance", F.col(day)).write.partitionBy(day).parquet(folder)
+        else:
+            df.write.parquet(folder)
         return folder
 
-    def commit(self, version: int, entries: list[tuple[str, str]]) -> None:
-        rows = [(version, kind, folder) for kind, folder in entries]
-        df = self.spark.createDataFrame(rows, "version long, kind string, folder string")
-        df.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-
-    def read(self, kind: str, schema: str) -> DataFrame:
-        folders = self.folders(kind)
+    def commit(self, *entries: tuple[str, str, bool]) -> None:
+        """Makes parts visible, each given as (kind, folder, whether it replaces all earlier ones).
+
+        Fails if another merge has committed since this one began.
+        """
+        rows = self.spark.createDataFrame(list(entries), "kind string, folder string, replaces boolean")
+        rows.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_commits/version={self.version}")
+        self.version += 1
+        for entry in entries:
+            self._add(*entry)
+
+    def read(self, kind: str, schema: str, *folders: str) -> DataFrame:
+        """The given parts of a kind, by default all committed ones."""
+        folders = folders or self.parts.get(kind, [])
+        empty = self.spark.createDataFrame([], schema)
         if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+            return empty
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{kind}").parquet(*folders).select(empty.columns)
 
-    def latest(self, kind: str, schema: str) -> DataFrame:
-        folders = self.folders(kind)
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(folders[-1])
+
+def on_days_of(batch: DataFrame, day: str, merged: DataFrame) -> DataFrame:
+    """The rows of ``merged`` on days that ``batch`` has, or on none; other days' folders aren't read."""
+    days = [row[0] for row in batch.select(day).distinct().collect()]  # one row for each day
+    return merged.where(F.col(day).isin([d for d in days if d]) | F.col(day).isNull())
 
 
 TRANSFER_SCHEMA = (
@@ -76,75 +88,64 @@ TRANSFER_SCHEMA = (
 )
 
 
-def merge_token_transfers(spark: SparkSession, table_root: str, logs_batch: DataFrame, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Insert decoded transfers whose (block_number, index) is new; return the merged table.
+def _write_new_transfers(table: VersionedTable, logs_batch: DataFrame, cfg: ChainConfig) -> str:
+    """Writes the decoded transfers of a batch whose (block_number, index) is new; returns their folder."""
+    merged = on_days_of(logs_batch, "block_date", table.read("transfers", TRANSFER_SCHEMA))
+    new = transfers.token_transfers(logs_batch, cfg).join(merged, ["block_number", "index"], "left_anti")
+    return table.write(new, "transfers", "block_date")
 
-    The anti-join also matches on block_date (a function of the key), so only
-    the table's day partitions touched by the batch are read.
-    """
+
+def merge_token_transfers(spark: SparkSession, table_root: str, logs_batch: DataFrame, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Insert the transfers of a batch that are new; return the merged table."""
     table = VersionedTable(spark, table_root)
-    current = table.read("parts", TRANSFER_SCHEMA)
-    incoming = transfers.token_transfers(logs_batch, cfg)
-    new = incoming.join(
-        current.select("block_date", "block_number", "index"), ["block_date", "block_number", "index"], "left_anti"
-    )
-    version = table.next_version()
-    folder = table.write(new, "parts")
-    table.commit(version, [("parts", folder)])
-    return table.read("parts", TRANSFER_SCHEMA)
+    table.commit(("transfers", _write_new_transfers(table, logs_batch, cfg), False))
+    return table.read("transfers", TRANSFER_SCHEMA)
+
 
+def _commit_sums(table: VersionedTable, records: tuple[str, str], kind: str, schema: str, sums: DataFrame, add_up) -> DataFrame:
+    """Commits new records with their sums per wallet, combining the parts if they are many; returns the totals."""
+    folder, replaces = table.write(sums, kind), False
+    if len(table.parts.get(kind, [])) + 1 >= MOST_PARTS:
+        folder, replaces = table.write(add_up(table.read(kind, schema, *table.parts[kind], folder)), kind), True
+    table.commit((*records, False), (kind, folder, replaces))
+    return add_up(table.read(kind, schema))
 
-FIRST_SEEN_SCHEMA = "wallet binary, first_time timestamp, first_date date, last_time timestamp, tx_count bigint"
-SEEN_HASH_SCHEMA = "hash binary"
+
+SEEN_SCHEMA = "hash binary, wallet binary, block_time timestamp, day date"
+FIRST_SEEN_SCHEMA = "wallet binary, first_time timestamp, last_time timestamp, tx_count bigint"
 
 
 def merge_wallet_first_seen(spark: SparkSession, table_root: str, tx_batch: DataFrame) -> DataFrame:
     """Fold a batch of transactions into the per-sender first/last time and count table."""
     table = VersionedTable(spark, table_root)
-    seen = table.read("hashes", SEEN_HASH_SCHEMA)
-    fresh = tx_batch.select("hash", "from", "block_time").dropDuplicates(["hash"]).join(seen, "hash", "left_anti")
-    deltas = fresh.groupBy(F.col("from").alias("wallet")).agg(
-        F.min("block_time").alias("d_first"), F.max("block_time").alias("d_last"), F.count(F.lit(1)).alias("d_n")
+    batch = tx_batch.select("hash", F.col("from").alias("wallet"), "block_time", utc_day("block_time").alias("day"))
+    merged = on_days_of(batch, "day", table.read("transactions", SEEN_SCHEMA))
+    new = table.write(batch.dropDuplicates(["hash"]).join(merged, "hash", "left_anti"), "transactions", "day")
+    sums = table.read("transactions", SEEN_SCHEMA, new).groupBy("wallet").agg(
+        F.min("block_time").alias("first_time"), F.max("block_time").alias("last_time"), F.count(F.lit(1)).alias("tx_count")
     )
-    current = table.latest("wallets", FIRST_SEEN_SCHEMA)
-    merged = current.join(deltas, "wallet", "full").select(
-        "wallet",
-        F.least("first_time", "d_first").alias("first_time"),
-        F.greatest("last_time", "d_last").alias("last_time"),
-        (F.coalesce("tx_count", F.lit(0)) + F.coalesce("d_n", F.lit(0))).cast("bigint").alias("tx_count"),
-    ).select("wallet", "first_time", utc_day("first_time").alias("first_date"), "last_time", "tx_count")
-    version = table.next_version()
-    hashes = table.write(fresh.select("hash"), "hashes")
-    wallets = table.write(merged, "wallets")
-    table.commit(version, [("hashes", hashes), ("wallets", wallets)])
-    return table.latest("wallets", FIRST_SEEN_SCHEMA)
 
+    def add_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("wallet").agg(
+            F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"), F.sum("tx_count").alias("tx_count")
+        )
 
-BALANCE_SCHEMA = "wallet binary, total_lxp decimal(38,0), logs bigint"
-SEEN_LOG_SCHEMA = "block_number bigint, index bigint"
+    totals = _commit_sums(table, ("transactions", new), "wallets", FIRST_SEEN_SCHEMA, sums, add_up)
+    return totals.select("wallet", "first_time", utc_day("first_time").alias("first_date"), "last_time", "tx_count")
 
 
-def _sum_nullable(a: Column, b: Column) -> Column:
-    return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+BALANCE_SCHEMA = "wallet binary, total_lxp decimal(38,0), logs bigint"
 
 
 def merge_holder_balances(spark: SparkSession, table_root: str, logs_batch: DataFrame, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Fold a batch of logs into per-wallet received totals; merged log keys are remembered."""
+    """Fold a batch of logs into per-wallet received totals; each log counts once."""
     table = VersionedTable(spark, table_root)
-    seen = table.read("log_keys", SEEN_LOG_SCHEMA)
-    fresh = transfers.token_transfers(logs_batch, cfg).join(seen, ["block_number", "index"], "left_anti")
-    deltas = fresh.groupBy(F.col("to_user_wallet").alias("wallet")).agg(
-        F.sum("lxp_quantity").alias("d_lxp"), F.count(F.lit(1)).alias("d_logs")
-    )
-    current = table.latest("balances", BALANCE_SCHEMA)
-    merged = current.join(deltas, current["wallet"].eqNullSafe(deltas["wallet"]), "full").select(
-        F.coalesce(current["wallet"], deltas["wallet"]).alias("wallet"),
-        _sum_nullable(F.col("total_lxp"), F.col("d_lxp")).cast("decimal(38,0)").alias("total_lxp"),
-        (F.coalesce("logs", F.lit(0)) + F.coalesce("d_logs", F.lit(0))).cast("bigint").alias("logs"),
+    new = _write_new_transfers(table, logs_batch, cfg)
+    sums = table.read("transfers", TRANSFER_SCHEMA, new).groupBy(F.col("to_user_wallet").alias("wallet")).agg(
+        F.sum("lxp_quantity").cast("decimal(38,0)").alias("total_lxp"), F.count(F.lit(1)).alias("logs")
     )
-    version = table.next_version()
-    keys = table.write(fresh.select("block_number", "index"), "log_keys")
-    balances = table.write(merged, "balances")
-    table.commit(version, [("log_keys", keys), ("balances", balances)])
-    return table.latest("balances", BALANCE_SCHEMA)
 
+    def add_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("wallet").agg(F.sum("total_lxp").cast("decimal(38,0)").alias("total_lxp"), F.sum("logs").alias("logs"))
+
+    return _commit_sums(table, ("transfers", new), "balances", BALANCE_SCHEMA, sums, add_up)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from chainpulse.plans import reports
 from chainpulse.sources import incremental, loaders, scan_logs, scan_transactions
@@ -90,7 +92,7 @@ def test_token_transfer_merge_is_idempotent_and_survives_a_failed_merge(spark, o
     slices = _slices(scan_logs(spark, odd), 3)
     incremental.merge_token_transfers(spark, root, slices[0])
     # A merge that died after writing its data but before committing leaves nothing visible.
-    incremental.VersionedTable(spark, root).write(slices[1].limit(5).select("block_number"), "parts")
+    incremental.VersionedTable(spark, root).write(slices[1].limit(5).select("block_number"), "transfers")
     for batch in slices[1:] + [slices[0]]:
         got = incremental.merge_token_transfers(spark, root, batch)
     assert bag(got) == bag(reports.token_transfers(spark, odd))
@@ -122,6 +124,36 @@ def test_holder_balance_merge_matches_whole_table(spark, odd, tmp_path):
     assert bag(got) == bag(want)
 
 
+def test_merge_reads_only_the_days_of_its_batch(spark, odd, tmp_path):
+    root = str(tmp_path / "transfers")
+    logs = scan_logs(spark, odd)
+    merged = incremental.merge_token_transfers(spark, root, logs)
+    day = merged.agg(F.max("block_date")).first()[0]
+    searched = incremental.on_days_of(logs.where(F.col("block_date") == day), "block_date", merged)
+    read = {row[0].split("block_date=")[1].split("/")[0] for row in searched.select(F.input_file_name()).distinct().collect()}
+    assert read == {str(day)}
+    plan = searched._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*block_date", plan)
+
+
+def test_sums_are_combined_after_many_merges(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MOST_PARTS", 3)
+    root = str(tmp_path / "balances")
+    slices = _slices(scan_logs(spark, odd), 4)
+    for batch in slices:
+        got = incremental.merge_holder_balances(spark, root, batch)
+    table = incremental.VersionedTable(spark, root)
+    assert len(table.parts["balances"]) == 2 and len(table.parts["transfers"]) == 4
+    assert bag(got) == bag(incremental.merge_holder_balances(spark, str(tmp_path / "at-once"), scan_logs(spark, odd)))
+
+
+def test_a_merge_fails_if_another_one_was_faster(spark, tmp_path):
+    tables = [incremental.VersionedTable(spark, str(tmp_path)) for _ in range(2)]
+    tables[0].commit(("transfers", "one", False))
+    with pytest.raises(AnalysisException):
+        tables[1].commit(("transfers", "other", False))
+
+
 def test_log_loader_quarantines_and_is_repeatable(spark, tmp_path):
     rows = G.log_rows()
     bad_length = dict(rows[0], block_number=1, tx_from=b"\x01" * 19)
