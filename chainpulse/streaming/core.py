@@ -1,10 +1,12 @@
 """Building blocks of the streaming jobs.
 
-Stateful streams run in update mode. Each micro-batch writes the keys whose
-aggregate changed to its own folder ``batch_id=<n>`` under the output folder; a
-replayed batch (after a failure, Spark re-runs the last uncommitted batch id)
-overwrites exactly that folder, so the sink is idempotent and the output is
-exactly-once. The current table is the newest row per key across batch folders.
+Stateful streams run in update mode. Each micro-batch writes the keys whose aggregate
+changed to a folder of its own. Every ``MERGED_EVERY`` batches the changes are merged with
+the table so far, so that reading the current table takes one merged folder and a few of
+changes, however long the stream runs. Folder names follow from the batch number alone: a
+replayed batch (after a failure, Spark re-runs the last uncommitted one) overwrites exactly
+its own folders, and the output is exactly-once. A small result table can be stored anew
+with each batch.
 
 State lives in the RocksDB state store, so millions of keys (log keys kept for
 de-duplication, per-sender first days) spill to local disk and are checkpointed
@@ -13,13 +15,16 @@ to the shared checkpoint folder rather than held on the JVM heap.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import prepare
+from ..session import prepare, remove_step
 from ..sources import SCHEMAS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+MERGED_EVERY = 10
 
 
 def stream_path(tables_dir: str, name: str) -> str:
@@ -45,36 +50,60 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_t
     return reader.parquet(stream_path(tables_dir, name))
 
 
-def _change_writer(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+def _path(out_dir: str, batch_id: int, merged: bool = False) -> str:
+    return f"{out_dir}/merged={str(merged).lower()}/batch_id={batch_id}"
+
+
+def _last_batch(spark: SparkSession, out_dir: str) -> int:
+    """Number of the newest batch that has written its changes."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/merged=false")
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return max(int(f.getPath().getName().removeprefix("batch_id=")) for f in found)
+
 
-    return write
+def _newest(spark: SparkSession, out_dir: str, keys: list[str], merged: int, last: int) -> DataFrame:
+    """For every key its newest values in the table merged at one batch (none below 0) and the changes since."""
+    folders = [_path(out_dir, merged, True)] * (merged >= 0) + [_path(out_dir, i) for i in range(merged + 1, last + 1)]
+    rows = spark.read.option("basePath", out_dir).parquet(*folders)
+    values = [c for c in rows.columns if c not in (*keys, "merged", "batch_id")]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v")).select(*keys, "_v.*")
 
 
-def run_update_stream(changes: DataFrame, out_dir: str, checkpoint_dir: str, until_done: bool = True):
-    """Run an update-mode aggregation, writing each batch's changed keys idempotently.
+def current_rows(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+    """The table as of the newest batch."""
+    last = _last_batch(spark, out_dir)
+    return _newest(spark, out_dir, keys, last - (last + 1) % MERGED_EVERY, last)
 
-    With ``until_done`` the query processes everything available and stops
-    (``availableNow``); otherwise it keeps running and the handle is returned.
+
+def run_update_stream(changes: DataFrame, state_dir: str, keys: list[str], result: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Processes everything available of an update-mode aggregation; returns the current table.
+
+    With ``result``, the small table that it makes of the current one is stored after each
+    batch under ``<state_dir>/result``, and the newest is returned instead.
     """
-    writer = (
-        changes.writeStream.outputMode("update")
-        .foreachBatch(_change_writer(out_dir))
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    if until_done:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
-    return writer.start()
-
-
-def latest_rows(spark: SparkSession, out_dir: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The current table: for every key, the values written by the newest batch."""
-    rows = spark.read.parquet(out_dir)
-    newest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id")).alias("_v")
-    return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    spark, out_dir = changes.sparkSession, f"{state_dir}/table"
+    made: list[tuple[int, str]] = []  # folders of this run, each with the last batch that may read it
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        due = batch_id + MERGED_EVERY - 1 - batch_id % MERGED_EVERY
+        batch.write.mode("overwrite").parquet(_path(out_dir, batch_id))
+        made.append((due, _path(out_dir, batch_id)))
+        if batch_id == due:
+            merged = _newest(batch.sparkSession, out_dir, keys, batch_id - MERGED_EVERY, batch_id)
+            merged.write.mode("overwrite").parquet(_path(out_dir, batch_id, True))
+            for old in [m for m in made if m[0] < batch_id]:
+                remove_step(spark, old[1])
+                made.remove(old)
+            made.append((batch_id + MERGED_EVERY, _path(out_dir, batch_id, True)))
+        if result:
+            now = _newest(batch.sparkSession, out_dir, keys, batch_id - (batch_id + 1) % MERGED_EVERY, batch_id)
+            result(now).write.mode("overwrite").parquet(f"{state_dir}/result/batch_id={batch_id}")
+
+    writer = changes.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{state_dir}/checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    if result:
+        return spark.read.parquet(f"{state_dir}/result/batch_id={_last_batch(spark, out_dir)}")
+    return current_rows(spark, out_dir, keys)
 
 
 def run_append_stream(rows: DataFrame, out_dir: str, checkpoint_dir: str, partition_by: list[str] | None = None):

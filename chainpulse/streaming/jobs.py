@@ -18,15 +18,11 @@ from ..config import DEFAULT_CONFIG, ChainConfig
 from ..functions import address_literal, fee_wei, utc_day
 from ..operators import transfers
 from ..session import new_work_path
-from .core import latest_rows, read_stream, run_append_stream, run_update_stream
+from .core import read_stream, run_append_stream, run_update_stream
 
 _DEC = "decimal(38,0)"
 
 
-def _dirs(state_dir: str) -> tuple[str, str]:
-    return f"{state_dir}/table", f"{state_dir}/checkpoint"
-
-
 def stream_token_totals(
     spark: SparkSession, tables_dir: str, state_dir: str, cfg: ChainConfig = DEFAULT_CONFIG, max_files_per_trigger=None
 ) -> DataFrame:
@@ -36,12 +32,11 @@ def stream_token_totals(
     per_wallet = decoded.groupBy(F.col("to_user_wallet").alias("wallet")).agg(
         F.sum("lxp_quantity").alias("total_lxp")
     )
-    out, ckpt = _dirs(state_dir)
-    run_update_stream(per_wallet, out, ckpt)
-    wallets = latest_rows(spark, out, ["wallet"], ["total_lxp"])
-    return wallets.agg(
-        F.sum("total_lxp").cast(_DEC).alias("total_lxp"), F.count("wallet").alias("total_wallets")
-    )
+
+    def totals(wallets: DataFrame) -> DataFrame:
+        return wallets.agg(F.sum("total_lxp").cast(_DEC).alias("total_lxp"), F.count("wallet").alias("total_wallets"))
+
+    return run_update_stream(per_wallet, state_dir, ["wallet"], totals)
 
 
 def stream_token_transfers_sink(
@@ -50,7 +45,7 @@ def stream_token_transfers_sink(
     """Decoded distribution transfers appended exactly once to a table partitioned by day."""
     logs = read_stream(spark, tables_dir, "logs", max_files_per_trigger)
     decoded = transfers.token_transfers(logs, cfg)
-    out, ckpt = _dirs(state_dir)
+    out, ckpt = f"{state_dir}/table", f"{state_dir}/checkpoint"
     run_append_stream(decoded, out, ckpt, ["block_date"])
     return spark.read.parquet(out).select(
         "block_date", "block_time", "block_number", "index", "tx_hash", "contract_name",
@@ -70,9 +65,7 @@ def stream_daily_transactions(
     daily = tx.groupBy(utc_day("block_time").alias("tx_date")).agg(
         F.count(F.lit(1)).alias("transactions"), F.count(F.when(F.col("success"), 1)).alias("successful")
     )
-    out, ckpt = _dirs(state_dir)
-    run_update_stream(daily, out, ckpt)
-    return latest_rows(spark, out, ["tx_date"], ["transactions", "successful"])
+    return run_update_stream(daily, state_dir, ["tx_date"])
 
 
 def stream_daily_new_wallets(
@@ -83,12 +76,13 @@ def stream_daily_new_wallets(
     firsts = tx.where(F.col("block_time").isNotNull()).groupBy("from").agg(
         F.min(utc_day("block_time")).alias("first_day")
     )
-    out, ckpt = _dirs(state_dir)
-    run_update_stream(firsts, out, ckpt)
-    current = latest_rows(spark, out, ["from"], ["first_day"])
-    per_day = current.groupBy(F.col("first_day").alias("tx_date")).agg(F.count(F.lit(1)).alias("new_wallets"))
-    w = Window.orderBy("tx_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_day.withColumn("total_wallets", F.sum("new_wallets").over(w))
+
+    def per_day(senders: DataFrame) -> DataFrame:
+        days = senders.groupBy(F.col("first_day").alias("tx_date")).agg(F.count(F.lit(1)).alias("new_wallets"))
+        w = Window.orderBy("tx_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return days.withColumn("total_wallets", F.sum("new_wallets").over(w))
+
+    return run_update_stream(firsts, state_dir, ["from"], per_day)
 
 
 def stream_nft_balances(
@@ -120,9 +114,7 @@ def stream_nft_balances(
         )
     )
     balances = legs.groupBy("wallet").agg(F.sum("amount").alias("NFTs"))
-    out, ckpt = _dirs(state_dir)
-    run_update_stream(balances, out, ckpt)
-    current = latest_rows(spark, out, ["wallet"], ["NFTs"])
+    current = run_update_stream(balances, state_dir, ["wallet"])
     return current.where(F.col("NFTs") > 0).select("wallet", F.col("NFTs").cast(_DEC).alias("NFTs"))
 
 
@@ -134,9 +126,7 @@ def stream_hourly_fees(
     hourly = tx.groupBy(F.date_trunc("hour", "block_time").alias("hour")).agg(
         F.count(F.lit(1)).alias("transactions"), F.sum(fee_wei()).cast(_DEC).alias("fee_wei")
     )
-    out, ckpt = _dirs(state_dir)
-    run_update_stream(hourly, out, ckpt)
-    return latest_rows(spark, out, ["hour"], ["transactions", "fee_wei"])
+    return run_update_stream(hourly, state_dir, ["hour"])
 
 
 def _fresh(spark: SparkSession, name: str) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql.utils import AnalysisException
 
 from chainpulse.plans import reports
 from chainpulse.sources import incremental, loaders, scan_logs, scan_transactions
+from chainpulse.streaming import core
 from chainpulse.streaming import jobs as streams
 
 from . import golden as G
@@ -80,6 +81,20 @@ def test_stream_resumes_from_checkpoint(spark, odd, tmp_path, stream, batch, tab
     assert bag(got, cols) == bag(want, cols)
 
 
+def test_stream_stores_its_result_each_batch_and_merges_old_changes(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(core, "MERGED_EVERY", 2)
+    full, half = _staged(odd, tmp_path, ["logs"], parts=6)
+    state = str(tmp_path / "state")
+    streams.stream_token_totals(spark, half, state, max_files_per_trigger=1)
+    stored = lambda n: bag(spark.read.parquet(f"{state}/result/batch_id={n}"))
+    assert stored(2) == bag(reports.token_totals(spark, half)) != stored(0)
+    _add_rest(full, half, ["logs"])
+    streams.stream_token_totals(spark, half, state, max_files_per_trigger=1)
+    assert stored(5) == bag(reports.token_totals(spark, full))
+    assert sorted(os.listdir(f"{state}/table/merged=true")) == ["batch_id=1", "batch_id=3", "batch_id=5"]
+    assert "batch_id=3" not in os.listdir(f"{state}/table/merged=false")
+
+
 def _slices(df, n):
     numbered = df.withColumn("_id", F.monotonically_increasing_id())
     ids = sorted(r[0] for r in numbered.select("_id").collect())
