@@ -1,11 +1,13 @@
 """Near-duplicate embeddings through an inverted file with product quantisation.
 
 Vectors are dealt to lists by their nearest coarse centre. Their residuals from it are
-coded in subspaces, one byte each. A vector is looked up in its own list and in the lists
-of the next centres: distances come from small tables, one entry for each subspace and
-codeword. The length that the code misses of a residual bounds the error, so a pair is
-passed over only if its cosine can't reach the threshold. All others are compared exactly,
-in double precision, where they meet; only counts and connecting links leave a list.
+coded in subspaces, one byte each. Neighbouring lists form blocks, and a vector is sent to
+each block with a list that a vector close to it can stand in. How many those are depends
+on how clustered the vectors are: no list is passed over that may hold a link. Where two
+blocks meet, estimates come from small tables, one entry for each subspace and codeword.
+The length that the code misses of a residual bounds the error, so a pair is passed over
+only if its cosine can't reach the threshold. All others are compared exactly, in double
+precision; only counts and connecting links leave a group.
 """
 
 from __future__ import annotations
@@ -20,11 +22,13 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
 from ..session import write_step
-from .block_pairs import Forest, deal_in_blocks
+from .block_pairs import Forest
 
-#: Numbers in the vectors that the index is fitted on, about; vectors in a list on average, and compared in one group at most.
+#: Numbers in the vectors that the index is fitted on, about; vectors in a list on average, and compared in one group at most, about.
 MOST_FITTED, LIST_SIZE, MOST_IN_GROUP = 1_500_000, 500, 10_000
-ROWS = "list int, home int, id bigint, copies bigint, vector array<float>, codes binary, missed double, probes array<int>"
+#: Blocks that a small table is dealt to, so that several tasks share the work.
+LEAST_BLOCKS = 8
+CODED = "id bigint, copies bigint, vector array<float>, place bigint, list int, codes binary, missed double"
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -33,17 +37,16 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def nearest(points: np.ndarray, centres: np.ndarray, n: int = 1) -> np.ndarray:
-    """The ``n`` nearest centres of each point, nearest first."""
-    distance = (centres**2).sum(1) - 2 * points @ centres.T
-    return np.argsort(distance, axis=1, kind="stable")[:, :n] if n > 1 else distance.argmin(1)[:, None]
+def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The nearest centre of each point."""
+    return ((centres**2).sum(1) - 2 * points @ centres.T).argmin(1)
 
 
 def k_means(points: np.ndarray, k: int, seed: int, rounds: int = 8) -> np.ndarray:
     rng = np.random.default_rng(seed)
     centres = points[rng.choice(len(points), min(k, len(points)), replace=False)].copy()
     for _ in range(rounds):
-        home = nearest(points, centres)[:, 0]
+        home = nearest(points, centres)
         size = np.bincount(home, minlength=len(centres))
         total = np.zeros_like(centres)
         np.add.at(total, home, points)
@@ -52,24 +55,17 @@ def k_means(points: np.ndarray, k: int, seed: int, rounds: int = 8) -> np.ndarra
 
 
 class Index(NamedTuple):
-    """Coarse centres, codewords by subspace (of equal width, the last filled up with zeros), and lists to look in."""
+    """Coarse centres, and codewords by subspace (of equal width, the last filled up with zeros)."""
 
     centres: np.ndarray
     codewords: np.ndarray
-    probes: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, vectors: int, least_cosine: float, subspaces: int = 8, least_probes: int = 4) -> "Index":
-        """``vectors``: how many there are in all. Probes are as many as nearly all close pairs of the sample need."""
-        lists = max(1, min(vectors // LIST_SIZE, len(sample) // 16))
-        centres = k_means(sample, lists, 1)
-        order = nearest(sample, centres, max(2, lists))
-        residual = cls._cut(sample - centres[order[:, 0]], subspaces)
-        codewords = np.stack([k_means(residual[:, m], 256, 2 + m) for m in range(residual.shape[1])])
-        asked = slice(0, 2000)
-        query, other = np.nonzero(sample[asked] @ sample.T >= least_cosine)
-        rank = (order[asked][query] == order[other, 0][:, None]).argmax(1)
-        return cls(centres, codewords, min(lists, max(least_probes, int(np.quantile(rank, 0.999)) + 2 if len(rank) else 0)))
+    def fit(cls, sample: np.ndarray, vectors: int, subspaces: int = 8) -> "Index":
+        """``vectors``: how many there are in all."""
+        centres = k_means(sample, max(1, min(vectors // LIST_SIZE, len(sample) // 16)), 1)
+        residual = cls._cut(sample - centres[nearest(sample, centres)], subspaces)
+        return cls(centres, np.stack([k_means(residual[:, m], 256, 2 + m) for m in range(residual.shape[1])]))
 
     @staticmethod
     def _cut(points: np.ndarray, subspaces: int) -> np.ndarray:
@@ -77,22 +73,68 @@ class Index(NamedTuple):
         return np.pad(points, ((0, 0), (0, width * subspaces - points.shape[1]))).reshape(len(points), subspaces, width)
 
     def encode(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Lists to look in (the own one first), codes, and the length that the codes miss."""
-        probes = nearest(points, self.centres, max(2, self.probes))[:, : self.probes]
-        residual = self._cut(points - self.centres[probes[:, 0]], self.codewords.shape[0])
-        codes = np.stack([nearest(residual[:, m], words)[:, 0] for m, words in enumerate(self.codewords)], 1)
+        """Lists, codes, and the length that the codes miss."""
+        home = nearest(points, self.centres)
+        residual = self._cut(points - self.centres[home], self.codewords.shape[0])
+        codes = np.stack([nearest(residual[:, m], words) for m, words in enumerate(self.codewords)], 1)
         coded = np.stack([words[codes[:, m]] for m, words in enumerate(self.codewords)], 1)
-        return probes, codes.astype(np.uint8), np.linalg.norm((residual - coded).reshape(len(points), -1), axis=1)
-
-    def estimate(self, queries: np.ndarray, number: int, codes: np.ndarray) -> np.ndarray:
-        """Products of the queries with the coded vectors of a list, from tables of each query with all codewords."""
-        tables = np.einsum("qmw,mkw->mqk", self._cut(queries, self.codewords.shape[0]), self.codewords)
-        total = np.repeat((queries @ self.centres[number])[:, None], len(codes), 1)
+        return home, codes.astype(np.uint8), np.linalg.norm((residual - coded).reshape(len(points), -1), axis=1)
+
+    def within_reach(self, points: np.ndarray, home: np.ndarray, least_cosine: float) -> np.ndarray:
+        """For each point and list, whether a unit vector with that cosine or more to the point can be in the list.
+
+        Such a vector is at least as near to the list's centre as to the point's own one. Its
+        product with the difference of the two is then no less than half that of their squares,
+        and the largest product within the angle around the point is known.
+        """
+        square, product = (self.centres**2).sum(1), points @ self.centres.T
+        along = product - np.take_along_axis(product, home[:, None], 1)
+        apart = np.maximum(square + square[home][:, None] - 2 * (self.centres @ self.centres.T)[home], 0)
+        tilted = least_cosine * along + np.sqrt(max(0.0, 1 - least_cosine**2)) * np.sqrt(np.maximum(apart - along**2, 0))
+        most = np.where(along >= least_cosine * np.sqrt(apart), np.sqrt(apart), tilted)
+        return most >= (square - square[home][:, None]) / 2 - 1e-6
+
+    def estimate(self, queries: np.ndarray, home: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """Products of coded vectors (rows) with the queries (columns), from tables of all centres and codewords with each query."""
+        total = (self.centres @ queries.T).astype(np.float32)[home]
+        tables = (self.codewords @ self._cut(queries, self.codewords.shape[0]).transpose(1, 2, 0)).astype(np.float32)
         for table, code in zip(tables, codes.T):
-            total += table[:, code]
+            total += table[code]
         return total
 
 
+class Layout(NamedTuple):
+    """Lists in an order that keeps neighbours together, cut into blocks of equal numbers of rows."""
+
+    order: np.ndarray
+    start: np.ndarray
+    rows: np.ndarray
+    size: int
+
+    @classmethod
+    def of(cls, centres: np.ndarray, rows: np.ndarray, size: int) -> "Layout":
+        """``rows``: how many each list has."""
+        used = np.flatnonzero(rows)
+        areas = k_means(centres[used], -(-int(rows.sum()) // size), 1)
+        order = used[np.argsort(nearest(centres[used], areas), kind="stable")]
+        start = np.zeros(len(rows), np.int64)
+        start[order] = np.cumsum(rows[order]) - rows[order]
+        return cls(order, start, rows, size)
+
+    def block(self, home: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """The block of rows in these lists, spread over the list by ``place``, a number below 2**30."""
+        return (self.start[home] + (place * self.rows[home] >> 30)) // self.size
+
+    def blocks(self, lists: np.ndarray) -> np.ndarray:
+        """For each row of flags by list, flags of the blocks that these lists reach into."""
+        first = self.start[self.order]
+        edges = np.arange(0, int(self.rows.sum()), self.size)
+        low = np.searchsorted(first, edges, "right") - 1
+        high = np.searchsorted(first, edges + self.size, "left")
+        before = np.pad(np.cumsum(lists[:, self.order], 1), ((0, 0), (1, 0)))
+        return before[:, high] > before[:, low]
+
+
 def _stacked(column: pa.Array) -> np.ndarray:
     flat = np.asarray(column.flatten())
     return flat.reshape(len(column), -1)
@@ -118,44 +160,58 @@ def near_vectors(embeddings: DataFrame, least_cosine: float = 0.9, id_col: str =
     place = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30))
     share = min(1.0, MOST_FITTED / width["width"] / n)
     sample = classes.where(place < int(share * (1 << 30))).orderBy("id").select("vector").toArrow()["vector"].combine_chunks()
-    index = spark.sparkContext.broadcast(Index.fit(unit(_stacked(sample)), n, least_cosine))
+    fitted = Index.fit(unit(_stacked(sample)), n)
+    index = spark.sparkContext.broadcast(fitted)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, 4096) for b in batches for i in range(0, b.num_rows, 4096)):
-            vectors, ids, copies = batch.columns
-            probes, codes, missed = index.value.encode(unit(_stacked(vectors)))
-            codes, probed = pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(list(probes.astype(np.int32)), pa.list_(pa.int32()))
-            for asked in probes.T.astype(np.int32):
-                columns = [pa.array(asked), pa.array(probes[:, 0].astype(np.int32)), ids, copies, vectors, codes, pa.array(missed), probed]
-                yield pa.RecordBatch.from_arrays(columns, ["list", "home", "id", "copies", "vector", "codes", "missed", "probes"])
+            home, codes, missed = index.value.encode(unit(_stacked(batch["vector"])))
+            found = [pa.array(home.astype(np.int32)), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(missed)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found], [*batch.schema.names, "list", "codes", "missed"])
+
+    spread = F.pmod(F.xxhash64("id", F.lit("block")), F.lit(1 << 30)).alias("place")
+    coded, _ = write_step(classes.select("id", "copies", "vector", spread).mapInArrow(encode, CODED), "coded")
+    rows_of = np.zeros(len(fitted.centres), np.int64)
+    for number, count in coded.groupBy("list").count().collect():
+        rows_of[number] = count
+    size = max(1, min(most_in_group // 2, -(-n // LEAST_BLOCKS)))
+    layout = spark.sparkContext.broadcast(Layout.of(fitted.centres, rows_of, size))
 
-    dealt, _ = write_step(classes.select("vector", "id", "copies").mapInArrow(deal, ROWS), "lists")
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(i, 1024) for b in batches for i in range(0, b.num_rows, 1024)):
+            home = np.asarray(batch["list"])
+            block = layout.value.block(home, np.asarray(batch["place"]))
+            lists = index.value.within_reach(unit(_stacked(batch["vector"])), home, least_cosine)
+            row, partner = np.nonzero(layout.value.blocks(lists))
+            for i in range(0, len(row), 4096):
+                r, other = row[i : i + 4096], partner[i : i + 4096]
+                sides = [pa.array(x.astype(np.int32)) for x in (block[r], np.minimum(block[r], other), np.maximum(block[r], other))]
+                yield pa.RecordBatch.from_arrays([*batch.take(pa.array(r)).columns, *sides], [*batch.schema.names, "block", "lo", "hi"])
 
     def compare(group: pa.Table) -> pa.Table:
         column = {name: group[name].combine_chunks() for name in group.column_names}
-        number, across = column["list"][0].as_py(), column["lo"][0].as_py() != column["hi"][0].as_py()
-        vectors, probes = unit(_stacked(column["vector"])), _stacked(column["probes"])
-        ids, copies, home, block, missed = (np.asarray(column[name]) for name in ("id", "copies", "home", "block", "missed"))
+        vectors = unit(_stacked(column["vector"]))
+        ids, copies, home, block, missed = (np.asarray(column[name]) for name in ("id", "copies", "list", "block", "missed"))
         codes = np.array([np.frombuffer(c, np.uint8) for c in column["codes"].to_pylist()])
-        own, links, forest = np.flatnonzero(home == number), np.zeros(len(ids), np.int64), Forest(len(ids))
-        for start in range(0, len(ids) if len(own) else 0, 256):
-            q = np.arange(start, min(start + 256, len(ids)))
-            may = index.value.estimate(vectors[q], number, codes[own]) + missed[own] >= least_cosine - 1e-9
-            may &= ((block[q, None] != block[None, own]) == across) & (q[:, None] != own[None])
-            some = np.flatnonzero(may.any(0))
-            close = may[:, some] & (vectors[q] @ vectors[own[some]].T >= least_cosine)
-            links[q] += close @ copies[own[some]]
-            # A visitor's link counts for the listed vector too, unless that one finds it in the visitor's own list.
-            visits = close & (home[q] != number)[:, None]
-            if visits.any():
-                finds = (probes[own[some]][None] == home[q][:, None, None]).any(2)
-                links[own[some]] += copies[q] @ (visits & ~finds)
-            a, b = np.nonzero(close)
+        lo, hi = column["lo"][0].as_py(), column["hi"][0].as_py()
+        asking, listed = np.flatnonzero(block == lo), np.flatnonzero(block == hi)
+        links, forest = np.zeros(len(ids), np.int64), Forest(len(ids))
+        for start in range(0, len(asking) if len(listed) else 0, 64):
+            q = asking[start : start + 64]
+            own = listed if lo != hi else listed[start:]  # within a block, each two meet once
+            may = index.value.estimate(vectors[q], home[own], codes[own]) >= (least_cosine - 1e-5 - missed[own]).astype(np.float32)[:, None]
+            some = np.flatnonzero(may.any(1))
+            close = may[some] & (vectors[own[some]] @ vectors[q].T >= least_cosine)
+            if lo == hi:
+                close &= own[some][:, None] > q
+            links[own[some]] += close @ copies[q]
+            links[q] += copies[own[some]] @ close
+            b, a = np.nonzero(close)
             forest.link(q[a], own[some][b])
         linked = np.flatnonzero(links)
         return pa.table({"id": ids[linked], "links": links[linked], "other": ids[forest.root[linked]]})
 
-    groups = deal_in_blocks(dealt, ["list"], "id", most_in_group).groupBy("list", "lo", "hi")
+    groups = coded.mapInArrow(deal, f"{CODED}, block int, lo int, hi int").groupBy("lo", "hi")
     found, _ = write_step(groups.applyInArrow(compare, "id bigint, links bigint, other bigint"), "links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("id").alias("src"), F.col("other").alias("dst"))).withColumnRenamed("node", "id")

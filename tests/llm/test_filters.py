@@ -3,7 +3,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
+from chainpulse.llm import embedding_dedup
 from chainpulse.llm.decontamination import contamination, drop_contaminated
 from chainpulse.llm.embedding_dedup import near_vectors
 from chainpulse.llm.page_text import main_text
@@ -86,7 +88,21 @@ def test_embeddings_equal_all_pairs(spark):
     for most in (10_000, 300):
         found = {r.vec_id: r for r in near_vectors(table, most_in_group=most).collect()}
         links = np.array([found[i].n_links for i in range(len(vectors))])
-        assert len(found) == len(rows) and (links <= near.sum(1)).all() and links.sum() >= 0.97 * near.sum()
+        assert len(found) == len(rows) and (links == near.sum(1)).all()
         assert all((found[2000 + i].n_links, found[2000 + i].component_id) == (0, 2000 + i) for i in range(len(odd)))
         assert found[1000].component_id == 0 and not found[1000].kept
     assert near_vectors(table.limit(0)).count() == 0
+
+
+def test_no_link_is_lost_among_many_lists(spark, monkeypatch):
+    """Vectors made up for the test: 200 of 12,000 have a partner just above the threshold, often in another list."""
+    monkeypatch.setattr(embedding_dedup, "MOST_FITTED", 600 * 64)
+    rng = np.random.default_rng(5)
+    one, aside = rng.normal(size=(12_000, 64)), rng.normal(size=(200, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside -= (aside * one[:200]).sum(1, keepdims=True) * one[:200]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors = np.concatenate([one, 0.905 * one[:200] + (1 - 0.905**2) ** 0.5 * aside]).astype(np.float32)
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    found = near_vectors(table, 0.9).where("n_links > 0").collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(i, 1, i % 12_000) for i in [*range(200), *range(12_000, 12_200)]]
