@@ -2,7 +2,7 @@
 
 Pages of one site repeat their menus, notices and footers word for word. Every block
 element's subtree is hashed, and Spark counts on how many pages of its host each hash
-stands. Subtrees that recur on many of them are template and are deleted. Where a page
+stands. Subtrees that recur on several are template and are deleted, whatever the host's size. Where a page
 marks its article, that part is exempt: a passage that several articles share is text.
 What the markup itself names as a menu, advert, form or comment goes too.
 """
@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -131,36 +130,35 @@ def host_of(url_col: str) -> "F.Column":
     return F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), "://([^/?#]*)", 1))
 
 
-def site_templates(pages: DataFrame, least_pages: int = 5, least_share: float = 0.2, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``host`` and ``templates``: hashes of the subtrees on at least so many, and such a share, of its pages.
+def page_templates(pages: DataFrame, least_pages: int = 5) -> DataFrame:
+    """``page`` and ``templates``: hashes of its subtrees that stand on at least so many different pages of its host.
 
-    The share bounds a host's hashes by a few times the subtrees of one page.
+    ``pages`` has ``page``, a hash of host and markup, ``host`` and ``html``. Copies of a page count as one page,
+    so a page's own text isn't taken for template because the page is listed several times.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = Counter()
-            for host, source in zip(*batch.columns):
-                host = host.as_py()
-                seen[host, None] += 1
-                seen.update((host, subtree) for subtree in {s for s, _, _ in Page(source.as_py() or "").subtrees})
-            keys = [*seen]
-            yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.int64()), pa.array(seen.values(), pa.int64())], ["host", "subtree", "pages"])
-
-    counted = pages.select(host_of(url_col).alias("host"), F.col(html_col)).mapInArrow(count, "host string, subtree bigint, pages bigint")
-    counts, _ = write_step(counted.groupBy("host", "subtree").agg(F.sum("pages").alias("pages")).where((F.col("pages") >= least_pages) | F.col("subtree").isNull()), "subtrees")
-    sizes = counts.where("subtree is null").select("host", F.col("pages").alias("all_pages"))
-    often = counts.where("subtree is not null").join(sizes, "host").where(F.col("pages") >= least_share * F.col("all_pages"))
-    return often.groupBy("host").agg(F.collect_list("subtree").alias("templates"))
-
-
-def main_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.2, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
+            keys, hosts, sources = batch.columns
+            found = [{s for s, _, _ in Page(source.as_py() or "").subtrees} for source in sources]
+            row = pa.array([i for i, subtrees in enumerate(found) for _ in subtrees], pa.int64())
+            yield pa.RecordBatch.from_arrays([keys.take(row), hosts.take(row), pa.array([s for subtrees in found for s in subtrees], pa.int64())], ["page", "site", "subtree"])
+
+    sites = pages.select("page", F.xxhash64("host").alias("site"), "html")
+    standing, _ = write_step(sites.mapInArrow(cut, "page bigint, site bigint, subtree bigint").distinct(), "subtrees")
+    often, _ = write_step(standing.groupBy("site", "subtree").count().where(F.col("count") >= least_pages).select("site", "subtree"), "recurring")
+    return standing.join(often, ["site", "subtree"]).groupBy("page").agg(F.collect_list("subtree").alias("templates"))
+
+
+def main_text(pages: DataFrame, least_pages: int = 5, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` for every row of ``pages``.
 
     White space within a block becomes one space, and blocks are joined by line breaks in
     page order. Null or empty markup gives an empty text. Other columns are ignored.
     """
-    templates, _ = write_step(site_templates(pages, least_pages, least_share, url_col, html_col), "templates")
+    own = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host_of(url_col).alias("host"))
+    own = own.withColumn("page", F.xxhash64("host", "html"))
+    templates, _ = write_step(page_templates(own.select("page", "host", "html"), least_pages), "templates")
 
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for sources, known in batches:
@@ -168,7 +166,6 @@ def main_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.2,
 
     kind = to_arrow_type(StringType())
     extract.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
-    own = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host_of(url_col).alias("host"))
     text = F.arrow_udf(extract, returnType="string")("html", "templates")
-    found = own.join(templates, "host", "left").select(F.col("page_id").alias(id_col), F.col("url").alias(url_col), text.alias("text"))
+    found = own.join(templates, "page", "left").select(F.col("page_id").alias(id_col), F.col("url").alias(url_col), text.alias("text"))
     return found.withColumn("n_chars", F.char_length("text").cast("bigint"))

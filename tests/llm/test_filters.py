@@ -48,6 +48,14 @@ def test_site_templates_go_and_articles_stay(spark):
     assert found[7] == found[8] == ("", 0) and found[10] == ("T\nSame words", 12)
 
 
+def test_a_section_is_cleaned_on_a_host_of_any_size(spark):
+    pages = [(i, f"http://a.com/{i}", f"<div><p>Section notice</div><p>Own {i}") for i in range(6)]
+    pages += [(i, f"http://a.com/{i}", f"<p>Other {i}") for i in range(6, 100)]
+    pages += [(i, f"http://a.com/{i}", "<p>One page under many addresses") for i in range(100, 110)]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()}
+    assert [found[i] for i in (0, 5, 6, 100, 109)] == ["Own 0", "Own 5", "Other 6"] + ["One page under many addresses"] * 2 and len(found) == 110
+
+
 def test_toxicity_on_held_out_rows(spark):
     rnd = random.Random(4)
     words = [f"w{i}" for i in range(300)]
