@@ -3,7 +3,8 @@
 Pages of one site repeat their menus, notices and footers word for word. Every block
 element's subtree is hashed, and Spark counts on how many pages of its host each hash
 stands. Subtrees that recur on several are template and are deleted, whatever the host's size. Where a page
-marks its article, that part is exempt: a passage that several articles share is text.
+marks an article, that part is exempt: a passage that several articles share is text.
+What stands outside of the marked article or main part is left out, unless it is longer.
 What the markup itself names as a menu, advert, form or comment goes too.
 """
 
@@ -41,15 +42,19 @@ _HIDDEN = re.compile(r"""\s(?:hidden(?=[\s>/=])|aria-hidden\s*=\s*["']?true|styl
 _ENDED = {"li", "dt", "dd", "tr", "td", "th", "p"}
 
 
+#: Where a block stands; what is both in a main part and in an article counts as in the article.
+_UNMARKED, _MAIN, _ARTICLE = 0, 1, 2
+
+
 class Page:
-    """Text blocks of a page, each with whether it stands in an article, and the subtrees outside of articles."""
+    """Text blocks of a page, each with where it stands, and the subtrees outside of articles."""
 
     def __init__(self, source: str):
-        self.blocks: list[tuple[str, bool]] = []
+        self.blocks: list[tuple[str, int]] = []
         self.subtrees: list[tuple[int, int, int]] = []  # hash, first block, end
         self.source, self.line = source, []
-        # Open elements: name, where it starts, its first block, whether it is dropped, whether it is in an article.
-        self.open: list[tuple[str, int, int, bool, bool]] = [("", 0, 0, False, False)]
+        # Open elements: name, where it starts, its first block, whether it is dropped, where it stands.
+        self.open: list[tuple[str, int, int, bool, int]] = [("", 0, 0, False, _UNMARKED)]
         at, n = 0, len(source)
         while at < n:
             tag = _TAG.search(source, at)
@@ -81,10 +86,10 @@ class Page:
     def _pop(self, depth: int, end: int) -> None:
         """Closes elements until ``depth`` are open."""
         while len(self.open) > depth:
-            name, start, first, dropped, in_article = self.open[-1]
+            name, start, first, dropped, part = self.open[-1]
             if name not in _INLINE:
                 self._end_block()
-                if not dropped and not in_article and len(self.blocks) > first:
+                if not dropped and part != _ARTICLE and len(self.blocks) > first:
                     self.subtrees.append((xxhash.xxh3_64_intdigest(self.source[start:end]) - (1 << 63), first, len(self.blocks)))
             self.open.pop()
 
@@ -102,12 +107,12 @@ class Page:
                 self._pop(depth, tag.start())
             if name == "hr":
                 return
-        _, _, _, dropped, in_article = self.open[-1]
+        _, _, _, dropped, part = self.open[-1]
         written = tag[3]
-        dropped = dropped or name in _NEVER or name in _OUTSIDE and not in_article
+        dropped = dropped or name in _NEVER or name in _OUTSIDE and part == _UNMARKED
         if not dropped and "=" in written and name not in ("html", "body"):
             dropped = bool(_NAMES.search(written) or _HIDDEN.search(" " + written))
-        self.open.append((name, tag.start(), len(self.blocks), dropped, in_article or name in ("article", "main")))
+        self.open.append((name, tag.start(), len(self.blocks), dropped, max(part, {"main": _MAIN, "article": _ARTICLE}.get(name, _UNMARKED))))
 
     def _close(self, name: str, end: int, start: int) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -119,11 +124,12 @@ class Page:
                 return
 
     def text(self, templates: set[int]) -> str:
-        """The blocks of the article, or of the whole page if none is marked, less the site's template."""
-        if any(in_article for _, in_article in self.blocks):
-            return "\n".join(text for text, in_article in self.blocks if in_article)
+        """The blocks of the marked article or main part, or of the whole page if more text is unmarked, less the site's template."""
         gone = {i for subtree, first, end in self.subtrees if subtree in templates for i in range(first, end)}
-        return "\n".join(text for i, (text, _) in enumerate(self.blocks) if i not in gone)
+        left = [block for i, block in enumerate(self.blocks) if i not in gone]
+        marked = [text for text, part in left if part != _UNMARKED]
+        unmarked = sum(len(text) for text, part in left if part == _UNMARKED)
+        return "\n".join(marked if sum(map(len, marked)) >= unmarked else [text for text, _ in left])
 
 
 def host_of(url_col: str) -> "F.Column":
