@@ -20,10 +20,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, and all documents without an id."""
-    groups = simhash.near_duplicates(docs, queries.SHINGLE_WORDS, queries.MOST_BITS_APART)
-    copies, _ = write_step(groups.where("doc_id != component_id").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each near-duplicate group: that with the smallest id, or the first row if none has an id.
+
+    Rows are told apart by a key of their own, as ids may be missing or repeated. It is written
+    with them, so that every later read sees the same keys.
+    """
+    keyed, _ = write_step(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = simhash.near_duplicates(keyed, queries.SHINGLE_WORDS, queries.MOST_BITS_APART, id_col="_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
+    kept = groups.join(keyed.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first).select("first._row")
+    copies, _ = write_step(keyed.select("_row").join(kept, "_row", "left_anti"), "copies")
+    return keyed.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
