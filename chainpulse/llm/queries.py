@@ -9,9 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import new_work_path
-from . import chunk_encoding, decontamination, embedding_dedup, page_text, perspectives, simhash, token_counts, token_files, toxicity, url_filter
+from . import chunk_encoding, decontamination, embedding_dedup, packing, page_text, perspectives, simhash, token_counts, token_files, toxicity, url_filter, whitening
 
 CONTEXT_TOKENS = 1024
 WORD_END_ID = 2
@@ -86,3 +87,15 @@ def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones that aren't held out."""
     return toxicity.score_documents(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"), TOXIC_FROM)
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The corpus packed into training sequences of related documents, with a checksum for each piece."""
+    pieces = packing.pack_documents(table(spark, sf_dir, "documents"), tokenizer("word_bpe_49k.json"), WORD_END_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's first sixteen whitened components."""
+    whitened = whitening.whiten_vectors(table(spark, sf_dir, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").cast("bigint"))
