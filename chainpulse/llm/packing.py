@@ -26,6 +26,8 @@ from .token_files import WordEncoder
 SHARD_TOKENS = 1 << 20
 #: A seed is looked up by its rarest pieces.
 QUERY_TERMS = 64
+#: Documents whose ids a task unpacks at once.
+FEW = 500
 #: Saturation and length normalisation of BM25.
 K1, B = 1.2, 0.75
 ENCODED = "row bigint, doc_id bigint, rarest bigint, n_tokens bigint, ids binary"
@@ -93,8 +95,8 @@ def document_frequencies(encoded: DataFrame, kind: str, vocabulary: int) -> np.n
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(vocabulary, np.int64)
-        for batch in batches:
-            parts = [np.frombuffer(ids.as_buffer(), kind) for ids in batch.column(0)]
+        for texts in (batch.slice(start, FEW) for batch in batches for start in range(0, batch.num_rows, FEW)):
+            parts = [np.frombuffer(ids.as_buffer(), kind) for ids in texts.column(0)]
             pairs = np.sort(np.repeat(np.arange(len(parts)), [len(p) for p in parts]) * vocabulary + np.concatenate(parts))
             total += np.bincount(pairs[np.flatnonzero(np.diff(pairs, prepend=-1))] % vocabulary, minlength=vocabulary)
         token = np.flatnonzero(total)
@@ -139,11 +141,11 @@ def pack_documents(
     kind = "<u2" if vocabulary <= 1 << 16 else "<u4"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer.value)
-        for batch in batches:
-            ids = [np.append(np.frombuffer(encoder.encode(t.as_py() or ""), f"<u{encoder.id_bytes}"), end_id).astype(kind) for t in batch.column(2)]
+        encoder, end = word_encoder(tokenizer.value), np.array([end_id], kind)
+        for rows in (batch.slice(start, FEW) for batch in batches for start in range(0, batch.num_rows, FEW)):
+            ids = [np.concatenate([np.frombuffer(encoder.encode(t.as_py() or ""), f"<u{encoder.id_bytes}"), end]) for t in rows.column(2)]
             numbers = [pa.array([int(i.max()) for i in ids], pa.int64()), pa.array([len(i) for i in ids], pa.int64())]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *numbers, pa.array([i.tobytes() for i in ids], pa.binary())], ["row", "doc_id", "rarest", "n_tokens", "ids"])
+            yield pa.RecordBatch.from_arrays([*rows.columns[:2], *numbers, pa.array([i.tobytes() for i in ids], pa.binary())], ["row", "doc_id", "rarest", "n_tokens", "ids"])
 
     # A vocabulary lists its pieces by how often they occur, so a document's highest id is its rarest piece.
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
