@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..config import ChainConfig
 from ..functions import fee_in_currency, fee_in_usd, fee_wei, utc_day
 from ..sources import distinct_records
+from .asof import latest_entries
 
 # percentile_approx accuracy: relative rank error 1/ACCURACY.
 ACCURACY = 10_000
@@ -181,3 +182,27 @@ def approx_fee_quantiles(tx: DataFrame, cfg: ChainConfig, accuracy: int = 100_00
     return agg.select(
         F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("_q").alias("fee_eth"))).alias("r")
     ).select(F.col("r.q").alias("q"), F.col("r.fee_eth").alias("fee_eth"))
+
+
+def daily_volume_usd(tx: DataFrame, prices: DataFrame, cfg: ChainConfig) -> DataFrame:
+    """Per day: value moved by successful transactions, in wei and in USD at the last known price.
+
+    Values are added up per minute first, so only minutes are looked up in the price series.
+    ``carried`` transactions took the price of an earlier minute; ``unpriced`` ones came before
+    the first price.
+    """
+    usable = fee_price_series(prices, cfg).where((F.col("price") > 0) & (F.col("price") < float("inf")))
+    series = usable.distinct().groupBy("minute").agg(F.avg("price").alias("price"))
+    moved = distinct_records(tx.where(F.col("success") & (F.col("value") > 0)), "chain_transactions", "block_time", "value")
+    minutes = moved.groupBy(F.date_trunc("minute", "block_time").alias("minute")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("value").cast("decimal(38,0)").alias("wei")
+    )
+    valued = minutes.join(latest_entries(minutes, series, "minute", "price"), "minute", "left")
+    usd = F.col("wei").cast("double") / F.lit(float(10**cfg.fee_decimals)) * F.col("price")
+    return valued.groupBy(utc_day("minute").alias("tx_date")).agg(
+        F.sum("transactions").alias("transactions"),
+        F.sum("wei").cast("decimal(38,0)").alias("volume_wei"),
+        F.coalesce(F.sum(usd), F.lit(0.0)).alias("volume_usd"),
+        F.coalesce(F.sum(F.when(F.col("since") < F.col("minute"), F.col("transactions"))), F.lit(0)).alias("carried"),
+        F.coalesce(F.sum(F.when(F.col("since").isNull(), F.col("transactions"))), F.lit(0)).alias("unpriced"),
+    )

@@ -82,18 +82,23 @@ def flat_transfers(single: DataFrame, batch: DataFrame) -> DataFrame:
     return singles.unionByName(batches)
 
 
-def nft_ledger(single: DataFrame, batch: DataFrame, cfg: ChainConfig) -> DataFrame:
-    """Signed ledger of the badge collection: +value to ``to``, -value from ``from``.
-
-    A NULL party becomes empty bytes. The result is a bag whose amounts sum to 0.
-    """
+def dated_ledger(single: DataFrame, batch: DataFrame, cfg: ChainConfig) -> DataFrame:
+    """The signed ledger with the time of each move."""
     nft = address_literal(cfg.nft)
     moves = flat_transfers(single.where(F.col("contract_address") == nft), batch.where(F.col("contract_address") == nft))
     legs = F.array(
         F.struct(F.coalesce(F.col("to"), F.lit(b"")).alias("wallet"), F.col("id").alias("id"), F.col("value").cast(_DEC).alias("amount")),
         F.struct(F.coalesce(F.col("from"), F.lit(b"")).alias("wallet"), F.col("id").alias("id"), (-F.col("value")).cast(_DEC).alias("amount")),
     )
-    return moves.select(F.inline(legs))
+    return moves.select("evt_block_time", F.inline(legs))
+
+
+def nft_ledger(single: DataFrame, batch: DataFrame, cfg: ChainConfig) -> DataFrame:
+    """Signed ledger of the badge collection: +value to ``to``, -value from ``from``.
+
+    A NULL party becomes empty bytes. The result is a bag whose amounts sum to 0.
+    """
+    return dated_ledger(single, batch, cfg).select("wallet", "id", "amount")
 
 
 def nft_balances(single: DataFrame, batch: DataFrame, cfg: ChainConfig) -> DataFrame:

@@ -23,14 +23,17 @@ from ..functions import (
 from ..sources import distinct_records
 
 
-def distribution_logs(logs: DataFrame, cfg: ChainConfig) -> DataFrame:
-    """Logs of the token emitted in deployer-to-executor transactions, one per (block_number, index)."""
+def distribution_logs(logs: DataFrame, cfg: ChainConfig, *columns: str) -> DataFrame:
+    """Logs of the token emitted in deployer-to-executor transactions, one per (block_number, index).
+
+    With ``columns`` named, only these and the key are kept, and copies go by a hash aggregate.
+    """
     kept = logs.where(
         (F.col("contract_address") == address_literal(cfg.token))
         & (F.col("tx_from") == address_literal(cfg.deployer))
         & (F.col("tx_to") == address_literal(cfg.executor))
     )
-    return distinct_records(kept, "logs")
+    return distinct_records(kept, "logs", *columns)
 
 
 def token_quantity(cfg: ChainConfig, data="data"):

@@ -10,6 +10,7 @@ from .tables import (
     scan_transactions,
     scan_transfer_batch,
     scan_transfer_single,
+    scan_wallet_token_logs,
     table_path,
 )
 
@@ -24,5 +25,6 @@ __all__ = [
     "scan_transactions",
     "scan_transfer_batch",
     "scan_transfer_single",
+    "scan_wallet_token_logs",
     "table_path",
 ]

@@ -5,10 +5,15 @@ it breaks, writes broken rows to a quarantine table with that reason, keeps one
 copy per record key and writes the clean table partitioned by day. Both writes
 replace their whole target, so re-running the loader on the same files (for
 example after a stop part way) yields exactly the same tables.
+
+A stored row also says how many raw rows it stands for, so that ``reconcile`` can account
+for every raw row without reading the raw files again.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -19,6 +24,17 @@ from ..session import prepare
 from .schemas import SCHEMAS
 from .tables import read_table, table_path
 
+#: Column of a stored table beside the declared ones: how many raw rows a row stands for.
+COPIES = "_copies"
+#: Each loaded table with the column it is partitioned by, and its time.
+LOADED = {
+    "logs": ("block_date", "block_time"),
+    "chain_transactions": ("block_date", "block_time"),
+    "prices": ("day", "minute"),
+    "transfer_single": ("day", "evt_block_time"),
+    "transfer_batch": ("day", "evt_block_time"),
+}
+
 
 def _first_failure(rules: list[tuple[str, Column]]) -> Column:
     """Reason of the first rule a row breaks (rules hold when true), or NULL."""
@@ -51,12 +67,19 @@ def _write_by_day(df: DataFrame, path: str, day: str) -> None:
     gathered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(day).parquet(path)
 
 
+def _one_of_each(rows: DataFrame, keys: list[str] | None) -> DataFrame:
+    """One row per key (per whole row without ``keys``) and the number of its copies."""
+    keys = keys or rows.columns
+    others = [F.first(c).alias(c) for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(*others, F.count(F.lit(1)).alias(COPIES))
+
+
 def _load(spark: SparkSession, raw_dir: str, out_dir: str, name: str, rules: list[tuple[str, Column]], keys: list[str] | None, day: Column, day_name: str, repeats: bool = False) -> DataFrame:
     prepare(spark)
     tagged = read_table(spark, raw_dir, name).withColumn("reason", _first_failure(rules))
     tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/{name}_quarantine")
     valid = tagged.where(F.col("reason").isNull()).drop("reason")
-    clean = valid if repeats else valid.dropDuplicates(keys) if keys else valid.distinct()
+    clean = valid.withColumn(COPIES, F.lit(1).cast("bigint")) if repeats else _one_of_each(valid, keys)
     _write_by_day(clean.withColumn(day_name, day), table_path(out_dir, name), day_name)
     return read_table(spark, out_dir, name)
 
@@ -137,11 +160,14 @@ def load_nft_transfers(spark: SparkSession, raw_dir: str, out_dir: str) -> DataF
     return spark.read.schema(flat.schema).parquet(path).select(flat.columns)
 
 
-def load_all(spark: SparkSession, raw_dir: str, out_dir: str) -> str:
-    """Load every table that the reports read; ``out_dir`` can then stand for ``raw_dir``."""
+def load_all(spark: SparkSession, raw_dir: str, out_dir: str, repeats: bool = True) -> str:
+    """Load every table that the reports read; ``out_dir`` can then stand for ``raw_dir``.
+
+    Without ``repeats``, repeated price rows count once.
+    """
     load_logs(spark, raw_dir, out_dir)
     load_transactions(spark, raw_dir, out_dir)
-    load_prices(spark, raw_dir, out_dir, repeats=True)
+    load_prices(spark, raw_dir, out_dir, repeats)
     load_transfers(spark, raw_dir, out_dir)
     return out_dir
 
@@ -149,3 +175,23 @@ def load_all(spark: SparkSession, raw_dir: str, out_dir: str) -> str:
 def quarantine(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """Rows of table ``name`` that its loader rejected, with the reason."""
     return spark.read.schema(StructType([*SCHEMAS[name], StructField("reason", StringType())])).parquet(f"{out_dir}/{name}_quarantine")
+
+
+def reconcile(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per loaded table and day: raw rows read, and how many were quarantined, dropped as copies and stored.
+
+    It reads one or two columns of the stored tables. Rejected rows without a time come under a NULL day.
+    """
+    parts = []
+    for name, (partition, time) in LOADED.items():
+        stored = spark.read.schema(f"{COPIES} bigint, {partition} date").parquet(table_path(out_dir, name)).select(
+            F.col(partition).alias("day"), F.lit(0).alias("rejected"), F.col(COPIES).alias("read"), F.lit(1).alias("kept")
+        )
+        rejected = quarantine(spark, out_dir, name).select(utc_day(time).alias("day"), F.lit(1).alias("rejected"), F.lit(1).alias("read"), F.lit(0).alias("kept"))
+        parts.append(stored.unionByName(rejected).withColumn("table_name", F.lit(name)))
+    return reduce(DataFrame.unionByName, parts).groupBy("table_name", "day").agg(
+        F.sum("read").alias("rows_read"),
+        F.sum("rejected").alias("rows_quarantined"),
+        F.sum(F.col("read") - F.col("rejected") - F.col("kept")).alias("copies_dropped"),
+        F.sum("kept").alias("rows_stored"),
+    )

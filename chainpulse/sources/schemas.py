@@ -77,6 +77,7 @@ ADDRESS_LABELS = _struct(("address", _B), ("name", T.StringType()), ("category",
 
 SCHEMAS = {
     "logs": LOGS,
+    "wallet_token_logs": LOGS,
     "chain_transactions": CHAIN_TRANSACTIONS,
     "prices": PRICES,
     "transfer_single": TRANSFER_SINGLE,
@@ -87,6 +88,7 @@ SCHEMAS = {
 # Columns that identify a row; rows equal on them are copies of one record.
 KEYS = {
     "logs": ("block_number", "index"),
+    "wallet_token_logs": ("block_number", "index"),
     "chain_transactions": ("hash",),
     "prices": ("minute", "blockchain", "symbol"),
     "transfer_single": ("evt_tx_hash", "evt_index"),

@@ -32,6 +32,11 @@ def scan_logs(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "logs")
 
 
+def scan_wallet_token_logs(spark: SparkSession, source: str) -> DataFrame:
+    """Logs of token transfers that wallets started themselves; none of them is in ``logs``."""
+    return read_table(spark, source, "wallet_token_logs")
+
+
 def scan_transactions(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "chain_transactions")
 

@@ -7,7 +7,7 @@ import os
 from collections import Counter
 from decimal import Decimal
 
-TABLES = ("logs", "chain_transactions", "prices", "transfer_single", "transfer_batch", "address_labels")
+TABLES = ("logs", "wallet_token_logs", "chain_transactions", "prices", "transfer_single", "transfer_batch", "address_labels")
 
 
 def duck(tables_dir: str):

@@ -163,6 +163,7 @@ def write_tables(spark, folder: str, **tables) -> str:
     """Write the given rows (dicts) as ``<folder>/<name>.parquet`` with the declared schemas."""
     defaults = {
         "logs": log_rows(),
+        "wallet_token_logs": [],
         "chain_transactions": tx_rows(),
         "prices": price_rows() + price_rows([("2024-01-01 10:00:00", 1.0)], "ethereum", "USDC"),
         "transfer_single": transfer_rows()[0],
