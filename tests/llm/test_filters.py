@@ -61,7 +61,7 @@ def test_templates_go_from_main_parts_and_teasers_replace_no_body(spark):
         return f"<main><div>Recurring box</div><p>Body {i}</main><p>x"
 
     pages = [(i, f"http://a.com/{i}", page(i)) for i in range(6)]
-    pages += [(6, "http://b.com/", "<div>A body that is longer than the teaser</div><article>Teaser</article>")]
+    pages += [(6, "http://b.com/", "<div>A body that is longer than the teaser</div><article><a href=x>Teaser</a></article>")]
     pages += [(7, "http://b.com/7", "<p>aside</p><main><header>Title</header><article>Long enough</article></main>")]
     found = {r.page_id: r.text for r in main_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()}
     assert [found[i] for i in (0, 5, 6, 7)] == ["Body 0", "Body 5", "A body that is longer than the teaser\nTeaser", "Title\nLong enough"]
