@@ -28,6 +28,7 @@ from .block_pairs import Forest
 MOST_FITTED, LIST_SIZE, MOST_IN_GROUP = 1_500_000, 500, 10_000
 #: Blocks that a small table is dealt to, so that several tasks share the work.
 LEAST_BLOCKS = 8
+FOUND = "id bigint, links bigint, other bigint"
 CODED = "id bigint, copies bigint, vector array<float>, place bigint, list int, codes binary, missed double"
 
 
@@ -140,25 +141,11 @@ def _stacked(column: pa.Array) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
-def near_vectors(embeddings: DataFrame, least_cosine: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding", most_in_group: int = MOST_IN_GROUP) -> DataFrame:
-    """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``embeddings``.
-
-    Vectors that are null, empty or zero, have null or non-finite components, or another
-    length than most, link with nothing, nor do rows without an id. Equal vectors are one
-    class from the start and count as linked to each other.
-    """
-    spark = embeddings.sparkSession
-    rows = embeddings.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<float>").alias("vector"))
-    finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    sound = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    width = sound.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if width is None:
-        return rows.select(F.col("id").alias(id_col), F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    same = sound.where(F.size("vector") == width["width"]).groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    classes, _ = write_step(same, "vectors")
-    n = classes.count()
+def _links(classes: DataFrame, width: int, n: int, least_cosine: float, most_in_group: int) -> DataFrame:
+    """``id``, ``links`` and a linked ``other`` for every of ``n`` distinct vectors of one length that has links."""
+    spark = classes.sparkSession
     place = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30))
-    share = min(1.0, MOST_FITTED / width["width"] / n)
+    share = min(1.0, MOST_FITTED / width / n)
     sample = classes.where(place < int(share * (1 << 30))).orderBy("id").select("vector").toArrow()["vector"].combine_chunks()
     fitted = Index.fit(unit(_stacked(sample)), n)
     index = spark.sparkContext.broadcast(fitted)
@@ -212,7 +199,26 @@ def near_vectors(embeddings: DataFrame, least_cosine: float = 0.9, id_col: str =
         return pa.table({"id": ids[linked], "links": links[linked], "other": ids[forest.root[linked]]})
 
     groups = coded.mapInArrow(deal, f"{CODED}, block int, lo int, hi int").groupBy("lo", "hi")
-    found, _ = write_step(groups.applyInArrow(compare, "id bigint, links bigint, other bigint"), "links")
+    return write_step(groups.applyInArrow(compare, FOUND), "links")[0]
+
+
+def near_vectors(embeddings: DataFrame, least_cosine: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding", most_in_group: int = MOST_IN_GROUP) -> DataFrame:
+    """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``embeddings``.
+
+    Vectors that are null, empty or zero, or have null or non-finite components, link with
+    nothing, nor do rows without an id. Those of each length are compared with each other,
+    one length after another. Equal vectors are one class from the start and count as linked
+    to each other. Other columns are ignored.
+    """
+    spark = embeddings.sparkSession
+    rows = embeddings.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<float>").alias("vector"))
+    finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    sound = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+    classes, _ = write_step(sound.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
+    lengths = classes.groupBy(F.size("vector").alias("width")).count().where("count > 1").orderBy("width").collect()
+    found = spark.createDataFrame([], FOUND)
+    for width, n in lengths:
+        found = found.unionByName(_links(classes.where(F.size("vector") == width), width, n, least_cosine, most_in_group))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("id").alias("src"), F.col("other").alias("dst"))).withColumnRenamed("node", "id")
     of_class = classes.join(counts, "id", "left").join(components, "id", "left").select(

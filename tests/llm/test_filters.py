@@ -113,6 +113,13 @@ def test_embeddings_equal_all_pairs(spark):
     assert near_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    vectors = [[1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [0.0, 1.0, 0.0], [3.0, 4.0], [3.0, 4.0], [3.0, 4.1], [1.0], [2.0]]
+    table = spark.createDataFrame([(i, v, "x", 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, id string, links int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(table).collect()}
+    assert found == {0: (1, 0), 1: (1, 0), 2: (0, 2), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (1, 6), 7: (1, 6)}
+
+
 def test_no_link_is_lost_among_many_lists(spark, monkeypatch):
     """Vectors made up for the test: 200 of 12,000 have a partner just above the threshold, often in another list."""
     monkeypatch.setattr(embedding_dedup, "MOST_FITTED", 600 * 64)
