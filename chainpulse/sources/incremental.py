@@ -2,19 +2,25 @@
 
 A merge costs about as much as its batch. New records are added to folders partitioned
 by day, and only the days that a batch has are searched for records merged before. Totals
-per wallet are kept as the sums of each batch, which add up when the table is read, and
-are combined into one part every ``MOST_PARTS`` merges.
-
-A merge writes its data to fresh folders and only then records a commit naming them.
-Readers see committed folders only, so a merge that dies part way leaves no partial batch
-behind, and the next attempt simply writes other folders. Applying the same batch again
-changes nothing, and late rows are merged like any other.
+per wallet are kept as the sums of each batch, which add up when the table is read. Parts of
+either kind are combined in tiers: ``MOST_PARTS`` parts of one tier become one of the next.
+
+A merge writes its data to fresh folders and only then records a commit naming them, a file
+that appears whole or not at all. Readers see committed folders only, so a merge that dies
+at any point leaves no partial batch behind, and the next attempt simply writes other folders.
+Of two merges at the same time the slower one fails. Applying a batch again changes nothing,
+and late rows are merged like any other. Folders of combined parts stay, as earlier readers
+may still use them.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -23,8 +29,18 @@ from ..config import DEFAULT_CONFIG, ChainConfig
 from ..functions import utc_day
 from ..operators import transfers
 
-#: Parts of per-wallet sums that a read adds up at most.
+#: Parts of a tier that are combined into one.
 MOST_PARTS = 20
+COMMITS = "version bigint, kind string, folder string, tier int, replaces array<string>"
+
+
+class Part(NamedTuple):
+    """A folder with data of one kind, its tier, and the folders whose data it has taken over."""
+
+    kind: str
+    folder: str
+    tier: int = 0
+    replaces: tuple[str, ...] = ()
 
 
 class VersionedTable:
@@ -34,18 +50,18 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         try:
-            rows = spark.read.parquet(f"{self.root}/_commits").orderBy("version").collect()
+            rows = spark.read.schema(COMMITS).json(f"{self.root}/_commits").orderBy("version").collect()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":  # anything else must not restart the table from nothing
                 raise
             rows = []
         self.version = rows[-1]["version"] + 1 if rows else 0
-        self.parts: dict[str, list[str]] = {}
+        self.parts: dict[str, list[Part]] = {}
         for row in rows:
-            self._add(row["kind"], row["folder"], row["replaces"])
+            self._add(Part(*row[1:]))
 
-    def _add(self, kind: str, folder: str, replaces: bool) -> None:
-        self.parts[kind] = [folder] if replaces else [*self.parts.get(kind, []), folder]
+    def _add(self, part: Part) -> None:
+        self.parts[part.kind] = [*(p for p in self.parts.get(part.kind, []) if p.folder not in part.replaces), part]
 
     def write(self, df: DataFrame, kind: str, day: str | None = None) -> str:
         """Writes a part, which nobody sees before it is committed; with ``day``, one folder for each day."""
@@ -56,20 +72,40 @@ class VersionedTable:
             df.write.parquet(folder)
         return folder
 
-    def commit(self, *entries: tuple[str, str, bool]) -> None:
-        """Makes parts visible, each given as (kind, folder, whether it replaces all earlier ones).
-
-        Fails if another merge has committed since this one began.
-        """
-        rows = self.spark.createDataFrame(list(entries), "kind string, folder string, replaces boolean")
-        rows.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_commits/version={self.version}")
+    def combined(self, kind: str, folder: str, schema: str, combine: Callable[[DataFrame], DataFrame], day: str | None = None) -> Part:
+        """The part to commit for a new folder: it alone, or what it makes together with a full tier."""
+        part = Part(kind, folder)
+        while len(peers := [p for p in self.parts.get(kind, []) if p.tier == part.tier]) + 1 >= MOST_PARTS:
+            folders = (*(p.folder for p in peers), part.folder)
+            whole = self.write(combine(self.read(kind, schema, *folders)), kind, day)
+            part = Part(kind, whole, part.tier + 1, (*part.replaces, *folders))
+        return part
+
+    def commit(self, *parts: Part) -> None:
+        """Makes parts visible. Fails with ``FileExistsError`` if another merge has committed since this one began."""
+        sc = self.spark.sparkContext
+        hadoop, conf = sc._jvm.org.apache.hadoop.fs, sc._jsc.hadoopConfiguration()
+        system = hadoop.Path(self.root).getFileSystem(conf)
+        folder = system.makeQualified(hadoop.Path(f"{self.root}/_commits"))
+        draft = hadoop.Path(folder, f".{uuid.uuid4().hex}")  # Spark passes over names that begin with a dot
+        file = system.create(draft, False)
+        file.write("".join(json.dumps({"version": self.version, **part._asdict()}) + "\n" for part in parts).encode())
+        file.close()
+        try:
+            no_options = sc._gateway.new_array(hadoop.Options.Rename, 0)
+            hadoop.FileContext.getFileContext(folder.toUri(), conf).rename(draft, hadoop.Path(folder, f"{self.version:010}.json"), no_options)
+        except Py4JJavaError as error:
+            system.delete(draft, False)
+            if "FileAlreadyExistsException" in str(error.java_exception):
+                raise FileExistsError(f"another merge has committed version {self.version} of {self.root}") from error
+            raise
         self.version += 1
-        for entry in entries:
-            self._add(*entry)
+        for part in parts:
+            self._add(part)
 
     def read(self, kind: str, schema: str, *folders: str) -> DataFrame:
         """The given parts of a kind, by default all committed ones."""
-        folders = folders or self.parts.get(kind, [])
+        folders = folders or tuple(part.folder for part in self.parts.get(kind, []))
         empty = self.spark.createDataFrame([], schema)
         if not folders:
             return empty
@@ -98,16 +134,14 @@ def _write_new_transfers(table: VersionedTable, logs_batch: DataFrame, cfg: Chai
 def merge_token_transfers(spark: SparkSession, table_root: str, logs_batch: DataFrame, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
     """Insert the transfers of a batch that are new; return the merged table."""
     table = VersionedTable(spark, table_root)
-    table.commit(("transfers", _write_new_transfers(table, logs_batch, cfg), False))
+    new = _write_new_transfers(table, logs_batch, cfg)
+    table.commit(table.combined("transfers", new, TRANSFER_SCHEMA, lambda parts: parts, "block_date"))
     return table.read("transfers", TRANSFER_SCHEMA)
 
 
-def _commit_sums(table: VersionedTable, records: tuple[str, str], kind: str, schema: str, sums: DataFrame, add_up) -> DataFrame:
-    """Commits new records with their sums per wallet, combining the parts if they are many; returns the totals."""
-    folder, replaces = table.write(sums, kind), False
-    if len(table.parts.get(kind, [])) + 1 >= MOST_PARTS:
-        folder, replaces = table.write(add_up(table.read(kind, schema, *table.parts[kind], folder)), kind), True
-    table.commit((*records, False), (kind, folder, replaces))
+def _commit_sums(table: VersionedTable, records: Part, kind: str, schema: str, sums: DataFrame, add_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Commits new records together with their sums per wallet; returns the totals."""
+    table.commit(records, table.combined(kind, table.write(sums, kind), schema, add_up))
     return add_up(table.read(kind, schema))
 
 
@@ -130,7 +164,8 @@ def merge_wallet_first_seen(spark: SparkSession, table_root: str, tx_batch: Data
             F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"), F.sum("tx_count").alias("tx_count")
         )
 
-    totals = _commit_sums(table, ("transactions", new), "wallets", FIRST_SEEN_SCHEMA, sums, add_up)
+    records = table.combined("transactions", new, SEEN_SCHEMA, lambda parts: parts, "day")
+    totals = _commit_sums(table, records, "wallets", FIRST_SEEN_SCHEMA, sums, add_up)
     return totals.select("wallet", "first_time", utc_day("first_time").alias("first_date"), "last_time", "tx_count")
 
 
@@ -148,4 +183,5 @@ def merge_holder_balances(spark: SparkSession, table_root: str, logs_batch: Data
     def add_up(parts: DataFrame) -> DataFrame:
         return parts.groupBy("wallet").agg(F.sum("total_lxp").cast("decimal(38,0)").alias("total_lxp"), F.sum("logs").alias("logs"))
 
-    return _commit_sums(table, ("transfers", new), "balances", BALANCE_SCHEMA, sums, add_up)
+    records = table.combined("transfers", new, TRANSFER_SCHEMA, lambda parts: parts, "block_date")
+    return _commit_sums(table, records, "balances", BALANCE_SCHEMA, sums, add_up)

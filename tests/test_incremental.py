@@ -9,7 +9,6 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from chainpulse.plans import reports
 from chainpulse.sources import incremental, loaders, scan_logs, scan_transactions
@@ -151,22 +150,34 @@ def test_merge_reads_only_the_days_of_its_batch(spark, odd, tmp_path):
     assert re.search(r"PartitionFilters: \[[^\]]*block_date", plan)
 
 
-def test_sums_are_combined_after_many_merges(spark, odd, tmp_path, monkeypatch):
+def test_parts_are_combined_after_many_merges(spark, odd, tmp_path, monkeypatch):
     monkeypatch.setattr(incremental, "MOST_PARTS", 3)
     root = str(tmp_path / "balances")
     slices = _slices(scan_logs(spark, odd), 4)
     for batch in slices:
         got = incremental.merge_holder_balances(spark, root, batch)
     table = incremental.VersionedTable(spark, root)
-    assert len(table.parts["balances"]) == 2 and len(table.parts["transfers"]) == 4
+    assert [[p.tier for p in table.parts[kind]] for kind in ("balances", "transfers")] == [[1, 0]] * 2
     assert bag(got) == bag(incremental.merge_holder_balances(spark, str(tmp_path / "at-once"), scan_logs(spark, odd)))
 
 
 def test_a_merge_fails_if_another_one_was_faster(spark, tmp_path):
     tables = [incremental.VersionedTable(spark, str(tmp_path)) for _ in range(2)]
-    tables[0].commit(("transfers", "one", False))
-    with pytest.raises(AnalysisException):
-        tables[1].commit(("transfers", "other", False))
+    tables[0].commit(incremental.Part("transfers", "one"))
+    with pytest.raises(FileExistsError):
+        tables[1].commit(incremental.Part("transfers", "other"))
+    assert [p.folder for p in incremental.VersionedTable(spark, str(tmp_path)).parts["transfers"]] == ["one"]
+
+
+def test_a_merge_that_dies_while_it_commits_blocks_nothing(spark, odd, tmp_path):
+    """What it leaves behind is made up here: a draft with half a line, and an empty folder."""
+    root = str(tmp_path / "transfers")
+    slices = _slices(scan_logs(spark, odd), 2)
+    incremental.merge_token_transfers(spark, root, slices[0])
+    (tmp_path / "transfers" / "_commits" / ".draft").write_text('{"version": 1, "kind": "transf')
+    (tmp_path / "transfers" / "_commits" / "version=1").mkdir()
+    got = incremental.merge_token_transfers(spark, root, slices[1])
+    assert bag(got) == bag(reports.token_transfers(spark, odd))
 
 
 def test_log_loader_quarantines_and_is_repeatable(spark, tmp_path):
