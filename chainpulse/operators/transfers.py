@@ -71,6 +71,17 @@ def decode_transfers(dist_logs: DataFrame, cfg: ChainConfig, address_mode: str |
     )
 
 
+def received_tokens(logs: DataFrame, cfg: ChainConfig, address_mode: str | None = None, *also: str) -> DataFrame:
+    """Recipient and whole tokens of every distribution log, with the log columns named in ``also``.
+
+    This is what sums over transfers need. With so few columns, copies go by a hash aggregate
+    and no record is sorted.
+    """
+    own = distribution_logs(logs, cfg, *also, "topic2", "data")
+    rows = own.selectExpr(*also, f"{recipient_sql('topic2', address_mode or cfg.address_mode)} AS to_user_wallet", "data")
+    return with_whole_units(rows, "data", cfg.token_decimals, "lxp_quantity", "token amount").drop("data")
+
+
 def contract_name_sql(cfg: ChainConfig, col: str = "contract_address") -> str:
     """SQL text of ``contract_name``."""
     return (

@@ -23,8 +23,8 @@ from ..sources import (
 )
 
 
-def _transfers(spark, tables_dir, cfg, mode=None) -> DataFrame:
-    return transfers.token_transfers(scan_logs(spark, tables_dir), cfg, mode)
+def _received(spark, tables_dir, cfg, *also, mode=None) -> DataFrame:
+    return transfers.received_tokens(scan_logs(spark, tables_dir), cfg, mode, *also)
 
 
 def _balances(spark, tables_dir, cfg) -> DataFrame:
@@ -46,7 +46,7 @@ def distribution_logs(spark: SparkSession, tables_dir: str, cfg: ChainConfig = D
 def token_transfers(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
     """Distribution logs decoded into sender, recipient, whole tokens and airdrop marker."""
     prepare(spark)
-    return _transfers(spark, tables_dir, cfg)
+    return transfers.token_transfers(scan_logs(spark, tables_dir), cfg)
 
 
 def label_contracts(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -67,37 +67,37 @@ def token_log_paths(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEF
 def token_totals(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row: whole tokens distributed and distinct recipient wallets."""
     prepare(spark)
-    return holders.token_totals(_transfers(spark, tables_dir, cfg))
+    return holders.token_totals(_received(spark, tables_dir, cfg))
 
 
 def wallet_token_totals(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
     """Whole tokens received per recipient (the NULL recipient is one row)."""
     prepare(spark)
-    return holders.wallet_token_totals(_transfers(spark, tables_dir, cfg))
+    return holders.wallet_token_totals(_received(spark, tables_dir, cfg))
 
 
 def wallet_tiers(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
     """Holding and holding tier per recipient."""
     prepare(spark)
-    return holders.wallet_tiers(_transfers(spark, tables_dir, cfg), cfg)
+    return holders.wallet_tiers(_received(spark, tables_dir, cfg), cfg)
 
 
 def holder_distribution(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
     """Recipients per holding tier, tiers sorted descending."""
     prepare(spark)
-    return holders.holder_distribution(_transfers(spark, tables_dir, cfg), cfg)
+    return holders.holder_distribution(_received(spark, tables_dir, cfg), cfg)
 
 
 def monthly_tier_distribution(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
     """Tier counts as of each month end from tokens received so far."""
     prepare(spark)
-    return holders.monthly_tier_distribution(_transfers(spark, tables_dir, cfg), cfg)
+    return holders.monthly_tier_distribution(_received(spark, tables_dir, cfg, "block_date"), cfg)
 
 
 def holder_leaderboard(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every recipient ranked by tokens received, then by net badge units."""
     prepare(spark)
-    return holders.holder_leaderboard(_transfers(spark, tables_dir, cfg), _balances(spark, tables_dir, cfg))
+    return holders.holder_leaderboard(_received(spark, tables_dir, cfg), _balances(spark, tables_dir, cfg))
 
 
 def net_token_balances(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -109,7 +109,7 @@ def net_token_balances(spark: SparkSession, tables_dir: str, cfg: ChainConfig =
 def holder_rank_history(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each recipient's tokens received so far and leaderboard rank at the end of every month."""
     prepare(spark)
-    return holders.holder_rank_history(_transfers(spark, tables_dir, cfg))
+    return holders.holder_rank_history(_received(spark, tables_dir, cfg, "block_date"))
 
 
 def holder_leaderboard_fixed20(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -140,7 +140,7 @@ def top_token_recipients(spark: SparkSession, tables_dir: str, cfg: ChainConfig
     from ..operators.ranking import top_with_ties
 
     prepare(spark)
-    totals = holders.wallet_token_totals(_transfers(spark, tables_dir, cfg)).where(F.col("wallet").isNotNull())
+    totals = holders.wallet_token_totals(_received(spark, tables_dir, cfg)).where(F.col("wallet").isNotNull())
     return top_with_ties(totals, "total_lxp", k).select("wallet", "total_lxp", "position")
 
 
@@ -149,7 +149,7 @@ def top_holder_share(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DE
     from ..operators.ranking import top_values_sum
 
     prepare(spark)
-    totals = holders.wallet_token_totals(_transfers(spark, tables_dir, cfg)).where(
+    totals = holders.wallet_token_totals(_received(spark, tables_dir, cfg)).where(
         F.col("wallet").isNotNull() & F.col("total_lxp").isNotNull()
     )
     grand = totals.agg(F.sum("total_lxp")).scalar()
@@ -194,7 +194,7 @@ def load_nft_transfers(spark: SparkSession, tables_dir: str, out_dir: str | None
     from ..session import new_work_path
     from ..sources import loaders
 
-    return loaders.load_nft_transfers(spark, tables_dir, out_dir or new_work_path(spark, "load_nft_transfers"))
+    return loaders.load_nft_received(spark, tables_dir, out_dir or new_work_path(spark, "load_nft_transfers"))
 
 
 def nft_ledger(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -245,7 +245,7 @@ def holder_overlap(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFA
     prepare(spark)
     c20 = cfg.with_(address_mode="fixed20")
     tok = (
-        holders.wallet_token_totals(_transfers(spark, tables_dir, c20))
+        holders.wallet_token_totals(_received(spark, tables_dir, c20))
         .where(F.col("wallet").isNotNull() & (F.col("total_lxp") > 0))
         .select("wallet", F.lit(True).alias("_t"))
     )
@@ -282,13 +282,13 @@ def month_calendar(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFA
 def monthly_activity(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
     """Tokens and distinct recipients per month with distribution."""
     prepare(spark)
-    return issuance.monthly_activity(_transfers(spark, tables_dir, cfg))
+    return issuance.monthly_activity(_received(spark, tables_dir, cfg, "block_date"))
 
 
 def monthly_new_wallets(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
     """First-time recipients per month."""
     prepare(spark)
-    return issuance.monthly_new_wallets(_transfers(spark, tables_dir, cfg))
+    return issuance.monthly_new_wallets(_received(spark, tables_dir, cfg, "block_date"))
 
 
 def monthly_issuance(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG, as_of=None) -> DataFrame:
@@ -296,13 +296,13 @@ def monthly_issuance(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DE
     prepare(spark)
     logs = scan_logs(spark, tables_dir)
     calendar = issuance.month_calendar(issuance.activity_bounds(logs, cfg, as_of))
-    return issuance.monthly_issuance(transfers.token_transfers(logs, cfg), calendar)
+    return issuance.monthly_issuance(transfers.received_tokens(logs, cfg, None, "block_date"), calendar)
 
 
 def daily_token_issuance(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
     """Tokens, recipients and logs per day with the running token total."""
     prepare(spark)
-    return issuance.daily_token_issuance(_transfers(spark, tables_dir, cfg))
+    return issuance.daily_token_issuance(_received(spark, tables_dir, cfg, "block_date"))
 
 
 def airdrop_batches(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -522,7 +522,7 @@ def wallet_profile(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFA
 
     prepare(spark)
     return quality.wallet_profile(
-        _transfers(spark, tables_dir, cfg, "fixed20"), _balances(spark, tables_dir, cfg), _tx(spark, tables_dir)
+        _received(spark, tables_dir, cfg, mode="fixed20"), _balances(spark, tables_dir, cfg), _tx(spark, tables_dir)
     )
 
 
@@ -531,7 +531,7 @@ def airdrop_recipient_activity(spark: SparkSession, tables_dir: str, cfg: ChainC
     from ..operators import quality
 
     prepare(spark)
-    return quality.airdrop_recipient_activity(_transfers(spark, tables_dir, cfg, "fixed20"), _tx(spark, tables_dir))
+    return quality.airdrop_recipient_activity(_received(spark, tables_dir, cfg, "block_time", mode="fixed20"), _tx(spark, tables_dir))
 
 
 # --- approximate answers ---------------------------------------------------------------
@@ -550,7 +550,7 @@ def approx_monthly_recipients(spark: SparkSession, tables_dir: str, cfg: ChainCo
     from ..operators import sketches
 
     prepare(spark)
-    return sketches.approx_monthly_recipients(_transfers(spark, tables_dir, cfg))
+    return sketches.approx_monthly_recipients(_received(spark, tables_dir, cfg, "block_date"))
 
 
 def approx_heavy_senders(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -612,7 +612,7 @@ def wallet_segments(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEF
 
     prepare(spark)
     tx = _tx(spark, tables_dir)
-    profile = quality.wallet_profile(_transfers(spark, tables_dir, cfg, "fixed20"), _balances(spark, tables_dir, cfg), tx)
+    profile = quality.wallet_profile(_received(spark, tables_dir, cfg, mode="fixed20"), _balances(spark, tables_dir, cfg), tx)
     return behaviour.wallet_segments(profile, behaviour.sender_features(tx), k)
 
 

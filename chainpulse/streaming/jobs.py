@@ -47,10 +47,8 @@ def stream_token_transfers_sink(
     decoded = transfers.token_transfers(logs, cfg)
     out, ckpt = f"{state_dir}/table", f"{state_dir}/checkpoint"
     run_append_stream(decoded, out, ckpt, ["block_date"])
-    return spark.read.parquet(out).select(
-        "block_date", "block_time", "block_number", "index", "tx_hash", "contract_name",
-        "from_wallet", "to_user_wallet", "lxp_quantity", "event_name",
-    )
+    # Read with its schema, as the table has no file until a log matches.
+    return spark.read.schema(decoded.schema).parquet(out).select(decoded.columns)
 
 
 def _distinct_tx(spark, tables_dir, max_files_per_trigger):

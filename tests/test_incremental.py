@@ -94,6 +94,12 @@ def test_stream_stores_its_result_each_batch_and_merges_old_changes(spark, odd,
     assert "batch_id=3" not in os.listdir(f"{state}/table/merged=false")
 
 
+def test_a_stream_without_a_matching_log_gives_an_empty_table(spark, tmp_path):
+    folder = G.write_tables(spark, str(tmp_path / "chain"), logs=[{**row, "tx_to": G.OTHER} for row in G.log_rows()])
+    got = streams.stream_token_transfers_sink(spark, folder, str(tmp_path / "state"))
+    assert got.collect() == [] and got.columns == reports.token_transfers(spark, folder).columns
+
+
 def _slices(df, n):
     numbered = df.withColumn("_id", F.monotonically_increasing_id())
     ids = sorted(r[0] for r in numbered.select("_id").collect())

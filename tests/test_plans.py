@@ -35,6 +35,12 @@ def test_distribution_filter_reaches_the_scan(spark, sf0001):
         assert unused not in schema
 
 
+@pytest.mark.parametrize("name", ["token_totals", "holder_distribution", "monthly_activity", "wallet_token_totals"])
+def test_token_reports_remove_copies_without_sorting(spark, sf0001, name):
+    text = plan_text(getattr(reports, name)(spark, sf0001))
+    assert "HashAggregate" in text and "SortAggregate" not in text
+
+
 @pytest.mark.parametrize(
     "name",
     [
