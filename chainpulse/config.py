@@ -10,11 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field, replace
 
 
-def _hex(address: str) -> str:
-    text = address.lower()
-    return text[2:] if text.startswith("0x") else text
-
-
 @dataclass(frozen=True)
 class ChainConfig:
     """Addresses (hex, without 0x) and units used by the token, badge and wallet reports."""
@@ -51,11 +46,5 @@ class ChainConfig:
     def with_(self, **changes) -> "ChainConfig":
         return replace(self, **changes)
 
-    def address_bytes(self, name: str) -> bytes:
-        return bytes.fromhex(_hex(getattr(self, name)))
-
-    def exchange_bytes(self) -> list[tuple[str, bytes]]:
-        return [(label, bytes.fromhex(_hex(addr))) for label, addr in self.exchanges]
-
 
 DEFAULT_CONFIG = ChainConfig()

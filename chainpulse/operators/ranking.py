@@ -13,12 +13,10 @@ broadcast.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint
+from ..session import write_step
 
 SUB_BUCKETS = 256
 
@@ -57,10 +55,10 @@ def global_rank(
     example one ranking per month); each partition is still cut into value
     ranges, so a partition holding every wallet is ranked by many tasks.
     The input is read by three branches (distinct keys, range totals, final
-    join), so it is first written once as a reliable checkpoint in the shared
-    folder instead of being recomputed from the raw tables by each branch.
+    join), so it is first written once to the shared folder instead of being
+    recomputed from the raw tables by each branch. ``temporary_steps`` removes it.
     """
-    df = checkpoint(df)
+    df, _ = write_step(df, "ranked")
     part = list(partition_by)
     names = [name for name, _ in order_by]
     order = [_order(name, desc) for name, desc in order_by]
@@ -118,6 +116,3 @@ def top_values_sum(df: DataFrame, value: str, sizes: tuple[int, ...]) -> DataFra
         cols.append(F.sum(F.when(F.col("_pos") <= n, 1).otherwise(0)).alias(f"_cnt_{n}"))
     return numbered.agg(*cols)
 
-
-def decimal_literal(value: int) -> Column:
-    return F.lit(Decimal(value)).cast("decimal(38,0)")

@@ -16,8 +16,6 @@ from ..functions import (
     address_literal,
     hex_text,
     recipient_sql,
-    uint256_to_decimal,
-    whole_units,
     with_whole_units,
 )
 from ..sources import distinct_records
@@ -36,11 +34,6 @@ def distribution_logs(logs: DataFrame, cfg: ChainConfig, *columns: str) -> DataF
     return distinct_records(kept, "logs", *columns)
 
 
-def token_quantity(cfg: ChainConfig, data="data"):
-    """Whole tokens of a log: its 32-byte amount divided by 10^decimals, truncated per log."""
-    return whole_units(uint256_to_decimal(data, "token amount"), cfg.token_decimals)
-
-
 def decode_transfers(dist_logs: DataFrame, cfg: ChainConfig, address_mode: str | None = None) -> DataFrame:
     """Turn distribution logs into transfers with sender, recipient, tokens and airdrop marker."""
     mode = address_mode or cfg.address_mode

@@ -17,10 +17,6 @@ from ..functions import address_literal, fee_wei, month_start, utc_day
 from ..sources import distinct_records
 
 
-def with_day(tx: DataFrame) -> DataFrame:
-    return tx.withColumn("tx_date", utc_day("block_time"))
-
-
 def wallet_first_seen(tx: DataFrame) -> DataFrame:
     """First UTC day of every sender."""
     return tx.groupBy(F.col("from").alias("wallet")).agg(F.min(utc_day("block_time")).alias("first_tx_date"))

@@ -669,7 +669,7 @@ def refresh_reports(
     The clean tables go to ``out_dir/tables``, each report to ``out_dir/<report>``.
     Returns one row per report with its row count and folder.
     """
-    from ..session import new_work_path
+    from ..session import new_work_path, temporary_steps
     from ..sources import loaders
 
     prepare(spark)
@@ -677,10 +677,11 @@ def refresh_reports(
     tables_dir = loaders.load_all(spark, tables_dir, f"{out_dir}/tables")
     written = []
     for name in REPORTS:
-        job = globals()[name]
-        df = job(spark, tables_dir, cfg, as_of) if name == "monthly_issuance" else job(spark, tables_dir, cfg)
         path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        with temporary_steps(spark):
+            job = globals()[name]
+            df = job(spark, tables_dir, cfg, as_of) if name == "monthly_issuance" else job(spark, tables_dir, cfg)
+            df.write.mode("overwrite").parquet(path)
         written.append((name, path))
     summaries = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows", F.lit(path).alias("path"))

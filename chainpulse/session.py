@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,21 +51,36 @@ def new_work_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Cut a long lineage with a reliable checkpoint in the shared folder."""
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint(eager=True)
+#: Folders made by ``write_step`` in each open block of ``temporary_steps``, the innermost last.
+_blocks: list[set[str]] = []
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[set[str]]:
+    """Removes at its end the steps that jobs stored within the block.
+
+    Results of these jobs read their steps until then, so write or collect them in the block.
+    A folder that is taken out of the given set stays.
+    """
+    made: set[str] = set()
+    _blocks.append(made)
+    try:
+        yield made
+    finally:
+        _blocks.remove(made)
+        for path in list(made):
+            remove_step(spark, path)
 
 
 def write_step(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     """Computes ``df`` once into the shared folder; returns the table read back and its folder.
 
-    Unlike a checkpoint, a written table has a size that Spark knows when it plans a join,
-    and ``remove_step`` can free it as soon as the next step no longer needs it.
+    A lost executor then costs nothing that came before. A written table has a size that Spark
+    knows when it plans a join, and ``remove_step`` can free it as soon as no step needs it.
     """
     path = new_work_path(df.sparkSession, purpose)
+    if _blocks:
+        _blocks[-1].add(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path), path
 
