@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a clean training corpus.
 
 The stages run in order. Each one's result is written to the shared folder and read again
-as the next one's input, so a lost executor costs no finished stage.
+as the next one's input, so a lost executor costs no finished stage. Null texts count as empty
+ones in every stage, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainpulse.llm import chunk_encoding, decontamination, queries, simhash, toxicity
-from chainpulse.session import write_step
+from chainpulse.session import remove_step, temporary_steps, write_step
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +53,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the table of documents and returns the last one's result."""
-    docs = queries.table(spark, sf_dir, "documents")
+    """Applies all stages to the table of documents and returns the last one's result.
+
+    Each stage's result goes when the next one's is written, and so does what the stage stored on its way.
+    """
+    docs, path = queries.table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs, _ = write_step(stage(spark, docs, sf_dir), name)
+        before = path
+        with temporary_steps(spark) as made:
+            docs, path = write_step(stage(spark, docs, sf_dir), name)
+            made.discard(path)
+        if before:
+            remove_step(spark, before)
     return docs
