@@ -184,6 +184,12 @@ def approx_fee_quantiles(tx: DataFrame, cfg: ChainConfig, accuracy: int = 100_00
     ).select(F.col("r.q").alias("q"), F.col("r.fee_eth").alias("fee_eth"))
 
 
+def usable_prices(prices: DataFrame) -> DataFrame:
+    """One price per minute: the mean of its distinct prices that are finite and above 0."""
+    usable = prices.where((F.col("price") > 0) & (F.col("price") < float("inf")))
+    return usable.select("minute", "price").distinct().groupBy("minute").agg(F.avg("price").alias("price"))
+
+
 def daily_volume_usd(tx: DataFrame, prices: DataFrame, cfg: ChainConfig) -> DataFrame:
     """Per day: value moved by successful transactions, in wei and in USD at the last known price.
 
@@ -191,8 +197,7 @@ def daily_volume_usd(tx: DataFrame, prices: DataFrame, cfg: ChainConfig) -> Data
     ``carried`` transactions took the price of an earlier minute; ``unpriced`` ones came before
     the first price.
     """
-    usable = fee_price_series(prices, cfg).where((F.col("price") > 0) & (F.col("price") < float("inf")))
-    series = usable.distinct().groupBy("minute").agg(F.avg("price").alias("price"))
+    series = usable_prices(fee_price_series(prices, cfg))
     moved = distinct_records(tx.where(F.col("success") & (F.col("value") > 0)), "chain_transactions", "block_time", "value")
     minutes = moved.groupBy(F.date_trunc("minute", "block_time").alias("minute")).agg(
         F.count(F.lit(1)).alias("transactions"), F.sum("value").cast("decimal(38,0)").alias("wei")

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT_CONFIG, ChainConfig
-from ..operators import badges, fees, ledger, trails, usage
+from ..operators import airdrops, badges, fees, ledger, trails, usage
 from ..session import new_work_path, prepare
 from ..sources import loaders
 from ..sources import (
     scan_address_labels,
     scan_logs,
     scan_prices,
+    scan_token_prices,
     scan_transactions,
     scan_transfer_batch,
     scan_transfer_single,
@@ -80,3 +81,21 @@ def load_reconciliation(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """
     out_dir = out_dir or new_work_path(spark, "load_reconciliation")
     return loaders.reconcile(spark, loaders.load_all(spark, tables_dir, out_dir, repeats=False))
+
+
+def airdrop_value_usd(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
+    """What each month's airdrops were worth when distributed, and what they are worth at the latest price."""
+    prepare(spark)
+    return airdrops.airdrop_value_usd(scan_logs(spark, tables_dir), scan_token_prices(spark, tables_dir), cfg)
+
+
+def airdrop_activity_effect(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Whether airdrops made their recipients more active, compared with wallets that never got one."""
+    prepare(spark)
+    return airdrops.airdrop_activity_effect(scan_logs(spark, tables_dir), scan_transactions(spark, tables_dir), cfg)
+
+
+def lookalike_recipients(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Pairs of airdrop recipients that use the same addresses in the same months."""
+    prepare(spark)
+    return airdrops.lookalike_recipients(scan_logs(spark, tables_dir), scan_transactions(spark, tables_dir), cfg)

@@ -169,3 +169,56 @@ LOAD_RECONCILIATION = " UNION ALL ".join(
         _accounts("transfer_batch", "evt_block_time", "(evt_tx_hash, evt_index)", "true"),
     ]
 )
+
+AIRDROP_VALUE_USD = f"""
+WITH series AS (
+  SELECT minute, avg(DISTINCT price) AS price FROM token_prices
+  WHERE contract_address = from_hex('{_C.token}') AND price > 0 AND isfinite(price) GROUP BY 1
+),
+dropped AS (
+  SELECT date_trunc('month', block_date)::DATE AS month, date_trunc('minute', block_time) AS sent_at,
+         coalesce((('0x' || substr(lpad(hex(data), 64, '0'), 33))::UHUGEINT // 1000000000000000000)::DECIMAL(38,0), 0) AS tokens
+  FROM (SELECT DISTINCT * FROM logs)
+  WHERE contract_address = from_hex('{_C.token}') AND tx_from = from_hex('{_C.deployer}') AND tx_to = from_hex('{_C.executor}')
+)
+SELECT month, sum(tokens)::DECIMAL(38,0) AS tokens, coalesce(sum(tokens) FILTER (WHERE price IS NOT NULL), 0)::DECIMAL(38,0) AS priced_tokens,
+       coalesce(sum(tokens::DOUBLE * price), 0) AS value_usd, sum(tokens)::DOUBLE * (SELECT max_by(price, minute) FROM series) AS latest_value_usd
+FROM dropped ASOF LEFT JOIN series ON minute <= sent_at
+GROUP BY 1
+"""
+
+AIRDROP_ACTIVITY_EFFECT = f"""
+WITH {_RECIPIENTS},
+active AS (SELECT DISTINCT "from" AS wallet, {_month('block_time')} AS month FROM chain_transactions),
+months AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM active),
+drops AS (SELECT wallet, {_month('since')} AS airdrop_month FROM recipients),
+members AS (
+  SELECT DISTINCT d.airdrop_month, a.wallet, o.wallet IS NOT NULL AS got
+  FROM (SELECT DISTINCT airdrop_month FROM drops) d JOIN active a ON a.month < d.airdrop_month
+  LEFT JOIN drops o ON o.wallet = a.wallet
+  WHERE o.wallet IS NULL OR o.airdrop_month = d.airdrop_month
+),
+counted AS (
+  SELECT d.airdrop_month, m.month, count(g.wallet) FILTER (WHERE got) AS recipients, count(a.wallet) FILTER (WHERE got) AS recipients_active,
+         count(g.wallet) FILTER (WHERE NOT got) AS others, count(a.wallet) FILTER (WHERE NOT got) AS others_active
+  FROM (SELECT DISTINCT airdrop_month FROM drops) d CROSS JOIN months m
+  LEFT JOIN members g USING (airdrop_month) LEFT JOIN active a ON a.wallet = g.wallet AND a.month = m.month
+  GROUP BY 1, 2
+),
+shares AS (SELECT *, recipients_active / nullif(recipients, 0) - others_active / nullif(others, 0) AS apart FROM counted)
+SELECT s.* EXCLUDE (apart), s.apart - b.apart AS effect
+FROM shares s LEFT JOIN shares b ON b.airdrop_month = s.airdrop_month AND b.month = s.airdrop_month - INTERVAL 1 MONTH
+"""
+
+LOOKALIKE_RECIPIENTS = f"""
+WITH {_RECIPIENTS},
+steps AS (SELECT DISTINCT "from" AS wallet, "to" AS target, {_month('block_time')} AS month FROM chain_transactions WHERE "to" IS NOT NULL AND "from" IN (SELECT wallet FROM recipients)),
+sizes AS (SELECT wallet, count(*) AS n FROM steps GROUP BY 1 HAVING count(*) >= 3),
+shared AS (
+  SELECT a.wallet AS wallet_a, b.wallet AS wallet_b, count(*) AS shared_steps
+  FROM steps a JOIN steps b ON a.target = b.target AND a.month = b.month AND a.wallet < b.wallet GROUP BY 1, 2
+)
+SELECT wallet_a, wallet_b, shared_steps, shared_steps / (a.n + b.n - shared_steps) AS similarity
+FROM shared JOIN sizes a ON a.wallet = wallet_a JOIN sizes b ON b.wallet = wallet_b
+WHERE shared_steps / (a.n + b.n - shared_steps) >= 0.5
+"""

@@ -7,6 +7,7 @@ from .tables import (
     scan_address_labels,
     scan_logs,
     scan_prices,
+    scan_token_prices,
     scan_transactions,
     scan_transfer_batch,
     scan_transfer_single,
@@ -22,6 +23,7 @@ __all__ = [
     "scan_address_labels",
     "scan_logs",
     "scan_prices",
+    "scan_token_prices",
     "scan_transactions",
     "scan_transfer_batch",
     "scan_transfer_single",

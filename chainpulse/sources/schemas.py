@@ -73,6 +73,8 @@ TRANSFER_BATCH = _struct(
     *_TRANSFER_HEAD, ("ids", T.ArrayType(_D)), ("values", T.ArrayType(_D))
 )
 
+TOKEN_PRICES = _struct(("minute", T.TimestampType()), ("contract_address", _B), ("market", T.StringType()), ("price", T.DoubleType()))
+
 ADDRESS_LABELS = _struct(("address", _B), ("name", T.StringType()), ("category", T.StringType()))
 
 SCHEMAS = {
@@ -83,6 +85,7 @@ SCHEMAS = {
     "transfer_single": TRANSFER_SINGLE,
     "transfer_batch": TRANSFER_BATCH,
     "address_labels": ADDRESS_LABELS,
+    "token_prices": TOKEN_PRICES,
 }
 
 # Columns that identify a row; rows equal on them are copies of one record.

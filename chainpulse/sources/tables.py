@@ -45,6 +45,10 @@ def scan_prices(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "prices")
 
 
+def scan_token_prices(spark: SparkSession, source: str) -> DataFrame:
+    return read_table(spark, source, "token_prices")
+
+
 def scan_transfer_single(spark: SparkSession, source: str, contract: bytes | None = None) -> DataFrame:
     df = read_table(spark, source, "transfer_single")
     return df if contract is None else df.where(F.col("contract_address") == F.lit(contract))

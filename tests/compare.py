@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 from collections import Counter
 from decimal import Decimal
 
-TABLES = ("logs", "wallet_token_logs", "chain_transactions", "prices", "transfer_single", "transfer_batch", "address_labels")
+TABLES = ("logs", "wallet_token_logs", "token_prices", "chain_transactions", "prices", "transfer_single", "transfer_batch", "address_labels")
 
 
 def duck(tables_dir: str):
@@ -63,6 +64,16 @@ def assert_same(df, tables_dir: str, sql: str):
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     got = bag(spark_rows(df))
     want = bag(expected)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+    missing = sorted((want - got).elements(), key=_exact_first)
+    extra = sorted((got - want).elements(), key=_exact_first)
+    # Sums of doubles depend on their order, and may end on either side of a rounding step.
+    apart = len(missing) != len(extra) or [pair for pair in zip(missing, extra) if not _close(*pair)]
+    assert not apart, f"missing {missing[:5]} extra {extra[:5]}"
+
+
+def _exact_first(row) -> str:
+    return repr(([v for v in row if not isinstance(v, float)], [v for v in row if isinstance(v, float)]))
+
+
+def _close(a, b) -> bool:
+    return all(math.isclose(x, y, rel_tol=1e-9) if isinstance(x, float) and isinstance(y, float) else x == y for x, y in zip(a, b))

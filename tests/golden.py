@@ -164,6 +164,7 @@ def write_tables(spark, folder: str, **tables) -> str:
     defaults = {
         "logs": log_rows(),
         "wallet_token_logs": [],
+        "token_prices": [],
         "chain_transactions": tx_rows(),
         "prices": price_rows() + price_rows([("2024-01-01 10:00:00", 1.0)], "ethereum", "USDC"),
         "transfer_single": transfer_rows()[0],

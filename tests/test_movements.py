@@ -128,3 +128,30 @@ def test_loading_accounts_for_every_row_and_feeds_the_reports(spark, tmp_path):
         assert all(read == rejected + copies + kept for read, rejected, copies, kept in found.values())
     for job in ("holder_leaderboard", "daily_fee_average"):
         assert bag(spark_rows(getattr(reports, job)(spark, str(tmp_path / "clean")))) == bag(spark_rows(getattr(reports, job)(spark, G.write_tables(spark, str(tmp_path / job)))))
+
+
+def test_tokens_are_worth_the_last_known_price(spark, tmp_path):
+    """Tokens came on 2024-01-10, -20, -31 and in March; the market is silent in between, and one quote failed."""
+    quotes = [("2024-01-20 12:00", 2.0), ("2024-01-20 12:00", 4.0), ("2024-01-20 12:00", 4.0), ("2024-01-25 00:00", 0.0), ("2024-06-01 00:00", 10.0)]
+    prices = [{"minute": at(t), "contract_address": G.TOKEN, "market": None, "price": p} for t, p in quotes]
+    folder = G.write_tables(spark, str(tmp_path), token_prices=prices)
+    found = {r.month.month: tuple(r)[1:] for r in movements.airdrop_value_usd(spark, folder).collect()}
+    assert found == {1: (2500, 1500, 4500.0, 25_000.0), 3: (8502, 8502, 25_506.0, 85_020.0)}
+
+
+def test_recipients_with_the_same_habits_are_found_whatever_else_they_share(spark, tmp_path):
+    """A and B do the same; CC shares three of six steps with them, D one, and E has too few."""
+    habits = {G.A: [1, 2, 3, 4], G.B: [4, 3, 2, 1, 1], G.CC: [1, 2, 3, 7, 8], G.D: [1, 11, 12], G.E: [1, 2]}
+    sent = [("2024-01-01 00:00:00", wallet, address(n), True, 1) for wallet, steps in habits.items() for n in steps]
+    folder = G.write_tables(spark, str(tmp_path), chain_transactions=G.tx_rows(sent))
+    found = sorted((bytes(r.wallet_a), bytes(r.wallet_b), r.shared_steps, r.similarity) for r in movements.lookalike_recipients(spark, folder).collect())
+    assert found == [(G.A, G.B, 4, 1.0), (G.A, G.CC, 3, 0.5), (G.B, G.CC, 3, 0.5)]
+
+
+def test_effect_compares_with_wallets_that_got_nothing(spark, tmp_path):
+    """A gets its first tokens in January 2024 and is active before and after; OTHER and BYBIT never get any, and BYBIT stops."""
+    active = [(G.A, "2023-12"), (G.A, "2024-01"), (G.OTHER, "2023-12"), (G.OTHER, "2024-01"), (G.BYBIT, "2023-12"), (G.E, "2024-01")]
+    folder = G.write_tables(spark, str(tmp_path), chain_transactions=G.tx_rows([(f"{month}-05 00:00:00", wallet, None, True, 1) for wallet, month in active]))
+    found = {(r.airdrop_month.month, r.month.month): tuple(r)[2:] for r in movements.airdrop_activity_effect(spark, folder).collect()}
+    assert found[1, 12] == (1, 1, 2, 2, 0.0) and found[1, 1] == (1, 1, 2, 1, 0.5)
+    assert found[3, 1] == (1, 1, 2, 1, 0.5)
