@@ -54,9 +54,9 @@ def _path(out_dir: str, batch_id: int, merged: bool = False) -> str:
     return f"{out_dir}/merged={str(merged).lower()}/batch_id={batch_id}"
 
 
-def _last_batch(spark: SparkSession, out_dir: str) -> int:
-    """Number of the newest batch that has written its changes."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/merged=false")
+def _last_batch(spark: SparkSession, batches_dir: str) -> int:
+    """Number of the newest batch that has a folder there."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(batches_dir)
     found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
     return max(int(f.getPath().getName().removeprefix("batch_id=")) for f in found)
 
@@ -71,7 +71,7 @@ def _newest(spark: SparkSession, out_dir: str, keys: list[str], merged: int, las
 
 def current_rows(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
     """The table as of the newest batch."""
-    last = _last_batch(spark, out_dir)
+    last = _last_batch(spark, f"{out_dir}/merged=false")
     return _newest(spark, out_dir, keys, last - (last + 1) % MERGED_EVERY, last)
 
 
@@ -102,10 +102,30 @@ def run_update_stream(changes: DataFrame, state_dir: str, keys: list[str], resul
     writer = changes.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{state_dir}/checkpoint")
     writer.trigger(availableNow=True).start().awaitTermination()
     if result:
-        return spark.read.parquet(f"{state_dir}/result/batch_id={_last_batch(spark, out_dir)}")
+        return spark.read.parquet(f"{state_dir}/result/batch_id={_last_batch(spark, f'{out_dir}/merged=false')}")
     return current_rows(spark, out_dir, keys)
 
 
+def run_summary_stream(changes: DataFrame, state_dir: str, summarise: Callable[[DataFrame, DataFrame | None], DataFrame]) -> DataFrame:
+    """Processes everything available of an update-mode aggregation whose result follows from its changes alone.
+
+    ``summarise`` gets the changes of a batch and the summary after the batch before (none at
+    first). Its small result is stored under ``<state_dir>/result``, and the newest is returned.
+    """
+    spark = changes.sparkSession
+
+    def path(batch_id: int) -> str:
+        return f"{state_dir}/result/batch_id={batch_id}"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = batch.sparkSession.read.parquet(path(batch_id - 1)) if batch_id else None
+        summarise(batch, before).write.mode("overwrite").parquet(path(batch_id))
+
+    writer = changes.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{state_dir}/checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return spark.read.parquet(path(_last_batch(spark, f"{state_dir}/result")))
+
+
 def run_append_stream(rows: DataFrame, out_dir: str, checkpoint_dir: str, partition_by: list[str] | None = None):
     """Append rows to a Parquet table; the file sink's commit log makes it exactly-once."""
     writer = rows.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint_dir)

@@ -18,7 +18,7 @@ from ..config import DEFAULT_CONFIG, ChainConfig
 from ..functions import address_literal, fee_wei, utc_day
 from ..operators import transfers
 from ..session import new_work_path
-from .core import read_stream, run_append_stream, run_update_stream
+from .core import read_stream, run_append_stream, run_summary_stream, run_update_stream
 
 _DEC = "decimal(38,0)"
 
@@ -26,17 +26,30 @@ _DEC = "decimal(38,0)"
 def stream_token_totals(
     spark: SparkSession, tables_dir: str, state_dir: str, cfg: ChainConfig = DEFAULT_CONFIG, max_files_per_trigger=None
 ) -> DataFrame:
-    """Distributed-token total and recipient count, kept current per micro-batch."""
+    """Distributed-token total and recipient count, kept current per micro-batch.
+
+    One key holds the running total. Every wallet is a key that knows the batch in which it
+    first came, so a batch adds its new wallets to the count without reading the others.
+    """
     logs = read_stream(spark, tables_dir, "logs", max_files_per_trigger)
     decoded = transfers.token_transfers(logs, cfg)
-    per_wallet = decoded.groupBy(F.col("to_user_wallet").alias("wallet")).agg(
-        F.sum("lxp_quantity").alias("total_lxp")
+    total = F.struct(F.lit(True).alias("is_total"), F.lit(None).cast("binary").alias("wallet"), "lxp_quantity")
+    wallet = F.struct(F.lit(False).alias("is_total"), F.col("to_user_wallet").alias("wallet"), F.lit(None).cast(_DEC).alias("lxp_quantity"))
+    # A stream's current time is the same for all rows of a batch, also when that is run again.
+    rows = decoded.select(F.inline(F.array(total, wallet))).where("is_total OR wallet IS NOT NULL").withColumn("batch", F.current_timestamp())
+    changes = rows.groupBy("is_total", "wallet").agg(
+        F.sum("lxp_quantity").cast(_DEC).alias("total_lxp"), F.min("batch").alias("came"), F.max("batch").alias("changed")
     )
 
-    def totals(wallets: DataFrame) -> DataFrame:
-        return wallets.agg(F.sum("total_lxp").cast(_DEC).alias("total_lxp"), F.count("wallet").alias("total_wallets"))
+    def summarise(batch: DataFrame, before: DataFrame | None) -> DataFrame:
+        now = batch.agg(
+            F.max(F.when(F.col("is_total"), F.col("total_lxp"))).alias("total_lxp"),
+            F.count(F.when(~F.col("is_total") & (F.col("came") == F.col("changed")), 1)).alias("total_wallets"),
+        )
+        both = now if before is None else now.unionByName(before)
+        return both.agg(F.max("total_lxp").alias("total_lxp"), F.sum("total_wallets").alias("total_wallets"))
 
-    return run_update_stream(per_wallet, state_dir, ["wallet"], totals)
+    return run_summary_stream(changes, state_dir, summarise)
 
 
 def stream_token_transfers_sink(

@@ -80,18 +80,23 @@ def test_stream_resumes_from_checkpoint(spark, odd, tmp_path, stream, batch, tab
     assert bag(got, cols) == bag(want, cols)
 
 
-def test_stream_stores_its_result_each_batch_and_merges_old_changes(spark, odd, tmp_path, monkeypatch):
+@pytest.mark.parametrize("stream, batch, table", [("stream_token_totals", "token_totals", "logs"), ("stream_daily_new_wallets", "daily_new_wallets", "chain_transactions")])
+def test_stream_stores_its_result_each_batch_and_merges_old_changes(spark, odd, tmp_path, monkeypatch, stream, batch, table):
     monkeypatch.setattr(core, "MERGED_EVERY", 2)
-    full, half = _staged(odd, tmp_path, ["logs"], parts=6)
+    full, half = _staged(odd, tmp_path, [table], parts=6)
     state = str(tmp_path / "state")
-    streams.stream_token_totals(spark, half, state, max_files_per_trigger=1)
+    run, want = getattr(streams, stream), getattr(reports, batch)
+    run(spark, half, state, max_files_per_trigger=1)
     stored = lambda n: bag(spark.read.parquet(f"{state}/result/batch_id={n}"))
-    assert stored(2) == bag(reports.token_totals(spark, half)) != stored(0)
-    _add_rest(full, half, ["logs"])
-    streams.stream_token_totals(spark, half, state, max_files_per_trigger=1)
-    assert stored(5) == bag(reports.token_totals(spark, full))
-    assert sorted(os.listdir(f"{state}/table/merged=true")) == ["batch_id=1", "batch_id=3", "batch_id=5"]
-    assert "batch_id=3" not in os.listdir(f"{state}/table/merged=false")
+    assert stored(2) == bag(want(spark, half)) != stored(0)
+    _add_rest(full, half, [table])
+    run(spark, half, state, max_files_per_trigger=1)
+    assert stored(5) == bag(want(spark, full))
+    if stream == "stream_token_totals":  # its batches need no table of wallets
+        assert not os.path.exists(f"{state}/table")
+    else:
+        assert sorted(os.listdir(f"{state}/table/merged=true")) == ["batch_id=1", "batch_id=3", "batch_id=5"]
+        assert "batch_id=3" not in os.listdir(f"{state}/table/merged=false")
 
 
 def test_a_stream_without_a_matching_log_gives_an_empty_table(spark, tmp_path):
