@@ -211,3 +211,25 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     places = stored.select("shard", "segment", F.coalesce(F.sum("n_ids").over(within), F.lit(0)).alias("segment_start")).join(offsets, "shard")
     start = (F.col("shard_start") + F.col("segment_start") + F.col("start_in_segment")).alias("start")
     return stored.mapInArrow(documents, DOCUMENTS).join(places, ["shard", "segment"]).select("doc_id", start, "n_tokens", "ids_crc32")
+
+
+def read_documents(spark: SparkSession, path: str, wanted: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``doc_id`` and token ``ids`` of the documents whose ids are in ``wanted``.
+
+    Only the lists of ids are searched. Of the segments with a wanted document, each document's
+    two boundaries are selected, and nothing else is decoded. Documents with the same id all come,
+    ids that the files don't have give no row, and repeated ones in ``wanted`` count once.
+    """
+    stored = spark.read.schema(SEGMENTS).parquet(path)
+    places = stored.select("shard", "segment", F.posexplode("doc_ids").alias("place", "doc_id"))
+    asked = places.join(wanted.select(F.col(id_col).cast("bigint").alias("doc_id")).distinct(), "doc_id").groupBy("shard", "segment").agg(F.collect_list("place").alias("places"))
+    columns = ["places", "doc_ids", "id_bytes", "low_bits", "low", "high", "samples", "ids"]
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows)):
+            ends, size = EliasFano(row["low_bits"], row["low"], row["high"], row["samples"]), row["id_bytes"]
+            bounds = [(ends.select(place - 1) if place else 0, ends.select(place)) for place in row["places"]]
+            ids = [np.frombuffer(row["ids"][size * a : size * b], f"<u{size}").astype(np.int64) for a, b in bounds]
+            yield pa.RecordBatch.from_arrays([pa.array([row["doc_ids"][place] for place in row["places"]], pa.int64()), pa.array(ids, pa.list_(pa.int64()))], ["doc_id", "ids"])
+
+    return stored.join(asked, ["shard", "segment"]).select(columns).mapInArrow(fetch, "doc_id bigint, ids array<bigint>")

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from chainpulse.llm.chunk_encoding import ChunkEncoder, chunk_ends, decode_ids, encode_digests, encode_texts
 from chainpulse.llm.token_counts import TokenCounter, count_tokens
-from chainpulse.llm.token_files import EliasFano, WordEncoder, read_token_files, write_token_files
+from chainpulse.llm.token_files import EliasFano, WordEncoder, read_documents, read_token_files, write_token_files
 
 
 def library_ids(path, texts):
@@ -79,3 +79,12 @@ def test_token_files_round_trip(spark, word_bpe, odd_docs, odd_texts, mixed, tmp
             ids = [*ids, 2]
             assert (found[i].start, found[i].n_tokens, found[i].ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
             start += len(ids)
+
+
+def test_single_documents_are_fetched_from_token_files(spark, word_bpe, odd_docs, odd_texts, tmp_path):
+    repeated = odd_docs.select("doc_id", "text").union(spark.createDataFrame([(3, "again"), (None, "lost")], "doc_id long, text string"))
+    write_token_files(repeated, str(tmp_path / "files"), word_bpe, 2, segment_ids=50)
+    wanted = spark.createDataFrame([(3,), (3,), (7,), (9,), (None,), (10_000,)], "doc_id long")
+    found = sorted((r.doc_id, list(r.ids)) for r in read_documents(spark, str(tmp_path / "files"), wanted).collect())
+    texts = [(3, odd_texts[3]), (3, "again"), (7, odd_texts[7]), (9, odd_texts[9])]
+    assert found == sorted((i, [*ids, 2]) for (i, _), ids in zip(texts, library_ids(word_bpe, [t for _, t in texts])))
