@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ChainConfig
-from ..operators import airdrops, badges, fees, ledger, trails, usage
+from ..operators import airdrops, badges, fees, holders, ledger, proofs, trails, transfers, usage
 from ..session import new_work_path, prepare
 from ..sources import loaders
 from ..sources import (
@@ -99,3 +100,10 @@ def lookalike_recipients(spark: SparkSession, tables_dir: str, cfg: ChainConfig
     """Pairs of airdrop recipients that use the same addresses in the same months."""
     prepare(spark)
     return airdrops.lookalike_recipients(scan_logs(spark, tables_dir), scan_transactions(spark, tables_dir), cfg)
+
+
+def holding_proofs(spark: SparkSession, tables_dir: str, cfg: ChainConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One hash for all token holdings, with a proof for each recipient that anyone can check."""
+    prepare(spark)
+    totals = holders.wallet_token_totals(transfers.received_tokens(scan_logs(spark, tables_dir), cfg, "fixed20")).where(F.col("wallet").isNotNull())
+    return proofs.holding_proofs(totals.select("wallet", F.coalesce("total_lxp", F.lit(0)).cast("decimal(38,0)").alias("tokens")))
