@@ -235,7 +235,8 @@ def main_text(pages: DataFrame, least_pages: int = 5, id_col: str = "page_id", u
     """``page_id``, ``url``, ``text`` and ``n_chars`` for every row of ``pages``.
 
     White space within a block becomes one space, and blocks are joined by line breaks in
-    page order. Null or empty markup gives an empty text. Other columns are ignored.
+    page order. Null or empty markup gives an empty text. Repeated rows each get their text and
+    count as one page of their site. Other columns are ignored.
     """
     own = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host_of(url_col).alias("host"))
     own = own.withColumn("page", F.xxhash64("host", "html"))

@@ -151,7 +151,8 @@ def is_held_out(id_col: str = "doc_id", folds: int = 4, fold: int = 2) -> Column
 def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, settings: Settings = Settings(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 from ``threshold`` on) for every row of ``docs``.
 
-    Held-out rows are scored like all others, but nothing is learned from them.
+    Held-out rows are scored like all others, but nothing is learned from them. A null text
+    counts as an empty one, each of repeated rows is scored, and other columns are ignored.
     """
     model = learn(docs, labels.where(~is_held_out(id_col)), settings, id_col=id_col, text_col=text_col)
     scored = docs.select(F.col(id_col), is_held_out(id_col).alias("held_out"), score_column(docs, model, text_col).alias("score"))

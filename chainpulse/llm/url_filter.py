@@ -103,7 +103,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], otherwise: str = "allow", id
 
     Of the rules that fit, the longest wins, and of equally long ones the first. Where none
     fits, ``rule`` is null and the verdict ``otherwise``. A null URL, or one without a host,
-    fits no rule. The table is read once and nothing is shuffled.
+    fits no rule. Each of repeated rows is judged, and other columns are ignored. The table is
+    read once and nothing is shuffled.
     """
     ranked = sorted(rules, key=lambda rule: -len(rule.name))
     globs = [(rule, glob) for rule in ranked for glob in rule.globs()]
