@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from chainpulse.llm import embedding_dedup
 from chainpulse.llm.decontamination import contamination, drop_contaminated
@@ -15,15 +16,20 @@ from chainpulse.llm.url_filter import GlobAutomaton, Rule, judge_urls
 
 
 def test_contamination(spark, odd_docs):
+    """Items made up for the test: long, short, repeated, without an id, without words."""
     item = " ".join(f"w{i}" for i in range(14))
-    items = spark.createDataFrame([(1, item), (2, "short Item"), (2, "same text"), (3, None), (4, "..."), (None, "a b")], "item_id int, text string")
-    docs = odd_docs.select("doc_id", "text", "ids").union(spark.createDataFrame([(100, f"x {item.upper()}! y", 0), (101, "w1 w2 w3 w4 w5 w6 w7 w8 w9", 0), (102, "A short, item", 0)], "doc_id long, text string, ids int"))
-    for most in (32_000_000, 40):  # at once, and in several turns
-        found = {r.doc_id: r for r in contamination(docs, items, most_sent=most).collect()}
-        assert [(found[i].n_words, found[i].n_hit, found[i].n_items) for i in (100, 101, 102, 0)] == [(16, 14, 1), (9, 0, 0), (3, 2, 1), (0, 0, 0)]
-        assert {i for i, r in found.items() if r.contaminated} == {16, 17, 100, 102}
-        clean = drop_contaminated(docs, items, most_sent=most)
-        assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == set(found) - {16, 17, 100, 102}
+    items = spark.createDataFrame([(1, item), (2, "short Item"), (2, "same text"), (3, None), (4, "..."), (None, "v1 v2 v3")], "item_id int, text string")
+    more = [(100, f"x {item.upper()}! y", 0), (101, "w1 w2 w3 w4 w5 w6 w7 w8 w9", 0), (102, "A short, item", 0), (103, "v1 v2 v3", 0), (104, "short item " * 50_000 + item, 0), (102, "A short, item", 0)]
+    docs = odd_docs.select("doc_id", "text", "ids").union(spark.createDataFrame(more, "doc_id long, text string, ids int")).withColumn("text_key", F.lit("x"))
+    rows = contamination(docs, items).collect()
+    found = {r.doc_id: r for r in rows}
+    assert len(rows) == docs.count()
+    assert [(found[i].n_words, found[i].n_hit, found[i].n_items) for i in (100, 101, 102, 103, 104, 0)] == [(16, 14, 1), (9, 0, 0), (3, 2, 1), (3, 3, 0), (100_014, 100_014, 2), (0, 0, 0)]
+    assert {i for i, r in found.items() if r.contaminated} == {16, 17, 100, 102, 103, 104}
+    clean = drop_contaminated(docs, items)
+    assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {i for i, r in found.items() if not r.contaminated}
+    assert contamination(docs.limit(0), items).collect() == [] and drop_contaminated(docs.limit(0), items).collect() == []
+    assert not any(r.contaminated for r in contamination(docs, items.limit(0)).collect()) and drop_contaminated(docs, items.limit(0)).count() == len(rows)
 
 
 def test_globs_and_rules(spark):
