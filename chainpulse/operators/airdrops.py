@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import ChainConfig
 from ..functions import address_literal, month_start, utc_day
-from ..session import write_step
-from ..sources import distinct_records
+from ..session import remove_step, write_step
 from .asof import latest_entries
 from .fees import usable_prices
 from .trails import recipients
@@ -74,32 +73,57 @@ def airdrop_activity_effect(logs: DataFrame, tx: DataFrame, cfg: ChainConfig) ->
     return sums.select("airdrop_month", "month", "recipients", "recipients_active", "others", "others_active", effect.alias("effect"))
 
 
+#: Words of 64 bits in the sketch of a set of steps.
+_SKETCH_WORDS = 8
+
+
+def _sketch(steps: str) -> "list[F.Column]":
+    """Bits ``bits_0``, ``bits_1`` and so on: each number in the array ``steps`` sets one of them."""
+
+    def word(k: int) -> "F.Column":
+        def with_bit(bits: "F.Column", step: "F.Column") -> "F.Column":
+            place = F.pmod(F.xxhash64(step), F.lit(64 * _SKETCH_WORDS)).cast("int")
+            return F.when(F.shiftright(place, 6) == k, bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place % 64))).otherwise(bits)
+
+        return F.aggregate(steps, F.lit(0).cast("long"), with_bit)
+
+    return [word(k).alias(f"bits_{k}") for k in range(_SKETCH_WORDS)]
+
+
 def lookalike_recipients(logs: DataFrame, tx: DataFrame, cfg: ChainConfig, least_steps: int = 3, least_similarity: float = 0.5) -> DataFrame:
     """Pairs of recipients that send to the same addresses in the same months.
 
     A recipient's steps are its distinct pairs of receiving address and month. Two sets of
-    steps that are similar enough must share one of their rarest, so only those are joined;
-    then sets of too different sizes go, and the others are compared in full. Recipients with
-    equal sets are compared once, as one.
+    steps that are similar enough must share one of their rarest, so only those are joined.
+    Most sets that meet there have little else in common. A bit that only one of two sketches
+    has stands for at least one step that only one set has, so pairs with too many such bits
+    go within the join, and only the others are stored or moved, to be compared in full.
+    Recipients with equal sets take part in the search once, as one.
     """
-    sent = distinct_records(tx.where(F.col("to").isNotNull()), "chain_transactions", "from", "to", "block_time")
     step = F.concat("to", F.date_format("block_time", "yyyyMM").cast("binary")).alias("step")
-    steps = sent.select(F.col("from").alias("wallet"), step).distinct().join(recipients(logs, cfg).select("wallet"), "wallet", "left_semi")
-    often = steps.groupBy("step").agg(F.count(F.lit(1)).alias("often"))
-    ranked = steps.join(often, "step").groupBy("wallet").agg(F.sort_array(F.collect_list(F.struct("often", "step"))).alias("steps")).where(F.size("steps") >= least_steps)
-    wallets, _ = write_step(ranked.select("wallet", F.col("steps.step").alias("steps")), "steps")
-    sets, _ = write_step(wallets.groupBy("steps").agg(F.min("wallet").alias("set")), "step-sets")
+    sent = tx.where(F.col("to").isNotNull()).select(F.col("from").alias("wallet"), step)
+    steps, steps_path = write_step(sent.join(recipients(logs, cfg).select("wallet"), "wallet", "left_semi").distinct(), "steps")
+    often, often_path = write_step(steps.groupBy("step").agg(F.count(F.lit(1)).alias("often")).withColumn("number", F.monotonically_increasing_id()), "step-numbers")
+    ranked = steps.join(often, "step").groupBy("wallet").agg(F.sort_array(F.collect_list(F.struct("often", "number"))).alias("steps")).where(F.size("steps") >= least_steps)
+    wallets, _ = write_step(ranked.select("wallet", F.col("steps.number").alias("steps")), "wallet-steps")
+    for path in (steps_path, often_path):
+        remove_step(tx.sparkSession, path)
+    sets, _ = write_step(wallets.select("steps").distinct().select(F.monotonically_increasing_id().alias("set"), "steps", *_sketch("steps")), "step-sets")
     rarest = F.slice("steps", F.lit(1), F.size("steps") - F.ceil(F.size("steps") * least_similarity - 1e-9).cast("int") + 1)
-    leading = sets.select("set", F.size("steps").alias("n"), F.explode(rarest).alias("step"))
-    a, b = (leading.select("step", F.col("set").alias(f"set_{side}"), F.col("n").alias(f"n_{side}")) for side in "ab")
+    words = [f"bits_{k}" for k in range(_SKETCH_WORDS)]
+    leading = sets.select("set", F.size("steps").alias("n"), *words, F.explode(rarest).alias("step"))
+    a, b = (leading.select("step", *(F.col(c).alias(f"{c}_{side}") for c in ("set", "n", *words))) for side in "ab")
     sizes = F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * least_similarity - 1e-9
-    met = a.join(b, "step").where((F.col("set_a") < F.col("set_b")) & sizes).select("set_a", "set_b").distinct()
-    whole = [sets.select(F.col("set").alias(f"set_{side}"), F.col("steps").alias(f"steps_{side}")) for side in "ab"]
+    apart = sum((F.bit_count(F.col(f"{word}_a").bitwiseXOR(F.col(f"{word}_b"))) for word in words), F.lit(0))
+    close = apart <= (F.col("n_a") + F.col("n_b")) * ((1 - least_similarity) / (1 + least_similarity)) + 1e-9
+    met = a.join(b, "step").where((F.col("set_a") < F.col("set_b")) & sizes & close).select("set_a", "set_b").distinct()
+    same = sets.select(F.col("set").alias("set_a"), F.col("set").alias("set_b"))
+    members = wallets.join(sets.select("steps", "set"), "steps")
+    left, right = (members.select(*(F.col(c).alias(f"{c}_{side}") for c in ("set", "wallet", "steps"))) for side in "ab")
+    pairs = met.unionByName(same).join(left, "set_a").join(right, "set_b").where((F.col("set_a") != F.col("set_b")) | (F.col("wallet_a") < F.col("wallet_b")))
     shared = F.size(F.array_intersect("steps_a", "steps_b"))
-    compared = met.join(whole[0], "set_a").join(whole[1], "set_b").select("set_a", "set_b", shared.alias("shared"), (F.size("steps_a") + F.size("steps_b") - shared).alias("either"))
-    same = sets.select(F.col("set").alias("set_a"), F.col("set").alias("set_b"), F.size("steps").alias("shared"), F.size("steps").alias("either"))
-    similar = compared.unionByName(same).withColumn("similarity", F.col("shared") / F.col("either")).where(F.col("similarity") >= least_similarity)
-    members = wallets.join(sets, "steps").select("wallet", "set")
-    left, right = (members.select(F.col("set").alias(f"set_{side}"), F.col("wallet").alias(f"one_{side}")) for side in "ab")
-    pairs = similar.join(left, "set_a").join(right, "set_b").where((F.col("set_a") != F.col("set_b")) | (F.col("one_a") < F.col("one_b")))
-    return pairs.select(F.least("one_a", "one_b").alias("wallet_a"), F.greatest("one_a", "one_b").alias("wallet_b"), F.col("shared").cast("bigint").alias("shared_steps"), "similarity")
+    compared = pairs.select(
+        F.least("wallet_a", "wallet_b").alias("wallet_a"), F.greatest("wallet_a", "wallet_b").alias("wallet_b"), shared.cast("bigint").alias("shared_steps"),
+        (shared / (F.size("steps_a") + F.size("steps_b") - shared)).alias("similarity"),
+    )
+    return compared.where(F.col("similarity") >= least_similarity)

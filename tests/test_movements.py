@@ -148,6 +148,32 @@ def test_recipients_with_the_same_habits_are_found_whatever_else_they_share(spar
     assert found == [(G.A, G.B, 4, 1.0), (G.A, G.CC, 3, 0.5), (G.B, G.CC, 3, 0.5)]
 
 
+def rows_moved(df) -> int:
+    """Rows that went through a shuffle when ``df`` was computed."""
+
+    def count(plan) -> int:
+        name = plan.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return count(plan.executedPlan())
+        if name.endswith("QueryStage"):
+            return count(plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(count(plan.children().apply(i)) for i in range(plan.children().size()))
+
+    return count(df._jdf.queryExecution().executedPlan())
+
+
+def test_recipients_that_share_one_step_alone_are_not_carried_along(spark, tmp_path):
+    """Any two of 400 recipients share one of their three steps at most; one more does the same as the first."""
+    habits = [(i % 20, 20 + i // 20, 40 + (i + i // 20) % 20) for i in [*range(400), 0]]
+    wallets = [address(1000 + i) for i in range(len(habits))]
+    sent = [("2024-01-01 00:00:00", wallet, address(step), True, 1) for wallet, steps in zip(wallets, habits) for step in steps]
+    drops = G.log_rows([("2024-01-10", G.ZERO, wallet, "1", None) for wallet in wallets])
+    found = movements.lookalike_recipients(spark, G.write_tables(spark, str(tmp_path), chain_transactions=G.tx_rows(sent), logs=drops))
+    assert [(bytes(r.wallet_a), bytes(r.wallet_b), r.shared_steps, r.similarity) for r in found.collect()] == [(wallets[0], wallets[-1], 3, 1.0)]
+    assert rows_moved(found) < 4 * len(wallets)
+
+
 def test_effect_compares_with_wallets_that_got_nothing(spark, tmp_path):
     """A gets its first tokens in January 2024 and is active before and after; OTHER and BYBIT never get any, and BYBIT stops."""
     active = [(G.A, "2023-12"), (G.A, "2024-01"), (G.OTHER, "2023-12"), (G.OTHER, "2024-01"), (G.BYBIT, "2023-12"), (G.E, "2024-01")]
