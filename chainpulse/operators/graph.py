@@ -55,24 +55,40 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     """PageRank with the rank of nodes without links out spread evenly: ``node`` and ``rank``.
 
     ``nodes`` has distinct values in ``node``; ``edges`` distinct (src, dst) without loops.
-    Rounds go on until no rank changes by more than ``tolerance`` of itself, however small
-    it is; each round shrinks the changes by ``damping``. Without nodes the result is empty.
+    What is spread evenly adds the same to every node, so ranks are found as multiples of it,
+    their weights, and scaled to a sum of 1 at the end. A node without links in has weight 1,
+    and one without links out passes nothing on. So rounds only go over the links between the
+    other nodes, by number, until no weight changes by more than ``tolerance`` of itself, and
+    one last pass over all links weighs every node. Without nodes the result is empty.
     """
     spark = nodes.sparkSession
-    out = edges.groupBy("src").agg((1.0 / F.count(F.lit(1))).alias("share"))
-    links, _ = write_step(edges.join(out, "src").select("src", "dst", "share"), "links")
-    start = nodes.join(out, nodes["node"] == out["src"], "left").select("node", F.col("src").isNull().alias("ends"), F.lit(1.0).alias("rank"))
-    # Ranks are kept as multiples of the mean rank, so that their size doesn't depend on the number of nodes.
-    now, path = write_step(start, "ranks")
-    n, lost = now.agg(F.count(F.lit(1)), F.sum(F.when(F.col("ends"), F.col("rank")))).first()
-    change = float("inf") if n else 0.0
+    links, links_path = write_step(edges, "links")
+    out = links.groupBy("src").agg((damping / F.count(F.lit(1))).alias("share"))
+    entered = links.select("dst").distinct()
+    number = F.when(F.col("dst").isNotNull(), F.monotonically_increasing_id())
+    senders, senders_path = write_step(out.join(entered, out["src"] == entered["dst"], "left").select("src", "share", number.alias("number")), "senders")
+    inner = senders.where("number IS NOT NULL")
+    into = links.join(inner.select(F.col("src").alias("dst"), F.col("number").alias("to")), "dst").join(senders, "src")
+    numbered, numbered_path = write_step(into.select(F.col("number").alias("from"), "to", F.when(F.col("number").isNull(), F.col("share")).alias("fixed")), "numbered-links")
+    fixed = numbered.where("fixed IS NOT NULL").groupBy("to").agg(F.sum("fixed").alias("fixed"))
+    weight = 1.0 + F.coalesce("fixed", F.lit(0.0))
+    now, path = write_step(inner.join(fixed, inner["number"] == fixed["to"], "left").select("number", "share", weight.alias("least"), weight.alias("weight")), "weights")
+    between = numbered.where("from IS NOT NULL").select("from", "to")
+    change = float("inf")
     while change > tolerance:
-        received = links.join(now, links["src"] == now["node"]).groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("received"))
-        everywhere = (1.0 - damping) + damping * (lost or 0.0) / n
-        rank = F.lit(everywhere) + F.lit(damping) * F.coalesce("received", F.lit(0.0))
-        step = now.join(received, now["node"] == received["dst"], "left").select("node", "ends", F.col("rank").alias("before"), rank.alias("rank"))
-        following, following_path = write_step(step, "ranks")
-        change, lost = following.agg(F.max(F.abs(F.col("rank") / F.col("before") - 1.0)), F.sum(F.when(F.col("ends"), F.col("rank")))).first()
+        passed = now.select(F.col("number").alias("from"), (F.col("weight") * F.col("share")).alias("passed"))
+        received = between.join(passed, "from").groupBy("to").agg(F.sum("passed").alias("received"))
+        weight = F.col("least") + F.coalesce("received", F.lit(0.0))
+        step = now.join(received, now["number"] == received["to"], "left").select("number", "share", "least", F.col("weight").alias("before"), weight.alias("weight"))
+        following, following_path = write_step(step, "weights")
+        change = following.agg(F.max(F.abs(F.col("weight") / F.col("before") - 1.0))).first()[0] or 0.0
         remove_step(spark, path)
         now, path = following.drop("before"), following_path
-    return now.select("node", (F.col("rank") / F.lit(float(n or 1))).alias("rank"))
+    passed = senders.join(now.select("number", "weight"), "number", "left").select("src", (F.coalesce("weight", F.lit(1.0)) * F.col("share")).alias("passed"))
+    received = links.join(passed, "src").groupBy("dst").agg(F.sum("passed").alias("received"))
+    weights = nodes.join(received, nodes["node"] == received["dst"], "left").select("node", (1.0 + F.coalesce("received", F.lit(0.0))).alias("weight"))
+    weighed, _ = write_step(weights, "ranks")
+    total = weighed.agg(F.sum("weight")).first()[0]
+    for done in (links_path, senders_path, numbered_path, path):
+        remove_step(spark, done)
+    return weighed.select("node", (F.col("weight") / F.lit(total or 1.0)).alias("rank"))

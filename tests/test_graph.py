@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from chainpulse.operators import graph
 from chainpulse.operators.graph import connected_components, pagerank
 
 
@@ -55,3 +56,22 @@ def test_pagerank_matches_dense_iteration(spark):
 
 def test_pagerank_of_nothing(spark):
     assert pagerank(spark.createDataFrame([], "node long"), spark.createDataFrame([], "src long, dst long")).collect() == []
+
+
+def test_pagerank_rounds_leave_out_nodes_whose_rank_is_settled(spark, monkeypatch):
+    """1000 nodes only send and 18 only receive; what the rounds store doesn't grow with them."""
+    stored = []
+
+    def counted(df, purpose):
+        kept = write_step(df, purpose)
+        stored.append(kept[0].count())
+        return kept
+
+    write_step = graph.write_step
+    monkeypatch.setattr(graph, "write_step", counted)
+    links = [(i, 0) for i in range(100, 1100)] + [(0, 1), (1, 0)] + [(i % 2, 10 + i) for i in range(18)]
+    nodes = sorted({node for link in links for node in link})
+    found = {r.node: r.rank for r in pagerank(spark.createDataFrame([(i,) for i in nodes], "node long"), spark.createDataFrame(links, "src long, dst long")).collect()}
+    assert sum(found.values()) == pytest.approx(1.0) and found[100] == min(found.values())
+    assert found[0] == pytest.approx(found[100] * (1 + 850 + 0.085 * found[1] / found[100]), rel=1e-6)
+    assert sum(stored) < 5 * len(links)
